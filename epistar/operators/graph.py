@@ -1,9 +1,10 @@
 """The who-infected-whom graph: edges, clusters, generations and top sources.
 
-Both iterative algorithms run as a short series of Spark joins and aggregations. Each
-round's result is checkpointed to the session's checkpoint folder, which cuts lineage
-(a lost executor recomputes one round, not all of them) and keeps plans small. Only a
-row count per round reaches the driver, to decide when to stop.
+Both iterative algorithms run as a short series of Spark joins and aggregations. The edge
+list is materialized once and each round's result is written as a table in the session's
+checkpoint folder, which cuts lineage (a lost executor recomputes one round, not all of
+them) and keeps plans small. Only a row count per round reaches the driver, to decide
+when to stop.
 
 - Clusters: minimum-label propagation with pointer jumping. Each round a node takes the
   smallest label among itself and its neighbours, then the label of its label; labels
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistar.functions.text import ascii_trim
-from epistar.workspace import checkpoint_dir
+from epistar.workspace import materialize
 
 PATIENT_PATTERN = r"^P[0-9]+$"
 
@@ -52,11 +53,11 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, cluster, size): each node's component, labelled by its smallest member."""
-    checkpoint_dir(edges.sparkSession)
+    edges = materialize(edges, "edges")
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     )
-    labels = _nodes(edges).select("node", F.col("node").alias("label")).checkpoint()
+    labels = materialize(_nodes(edges).select("node", F.col("node").alias("label")), "labels")
     for _ in range(max_rounds):
         lowest = (
             both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
@@ -64,25 +65,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             .agg(F.min("nl").alias("nl"))
         )
         spread = labels.join(lowest, "node", "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label")
+            "node",
+            F.col("label").alias("old"),
+            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
         )
         parents = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (
-            spread.join(parents, "label", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-            .checkpoint()
+        new_label = F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label")))
+        labels = materialize(
+            spread.join(parents, "label", "left").select(
+                "node", new_label.alias("label"), (new_label != F.col("old")).alias("changed")
+            ),
+            "labels",
         )
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-            .where(F.col("label") != F.col("old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
+        if labels.where("changed").isEmpty():
             break
     else:
         raise RuntimeError(f"cluster labels still changing after {max_rounds} rounds")
+    labels = labels.select("node", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("cluster"), "size")
 
@@ -92,24 +91,24 @@ def chain_generations(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
 
     Nodes reachable only through cycles get NULL.
     """
-    checkpoint_dir(edges.sparkSession)
+    edges = materialize(edges, "edges")
     nodes = _nodes(edges)
-    roots = nodes.join(edges.select(F.col("dst").alias("node")), "node", "left_anti").checkpoint()
+    roots = materialize(nodes.join(edges.select(F.col("dst").alias("node")), "node", "left_anti"), "roots")
     found = [roots.withColumn("generation", F.lit(0))]
     seen = roots
     frontier = roots
     for g in range(1, max_rounds + 1):
-        step = (
+        step = materialize(
             frontier.join(edges, frontier["node"] == edges["src"])
             .select(F.col("dst").alias("node"))
             .distinct()
-            .join(seen, "node", "left_anti")
-            .checkpoint()
+            .join(seen, "node", "left_anti"),
+            "frontier",
         )
         if step.isEmpty():
             break
         found.append(step.withColumn("generation", F.lit(g)))
-        seen = seen.union(step).checkpoint()
+        seen = materialize(seen.union(step), "seen")
         frontier = step
     generations = found[0]
     for part in found[1:]:

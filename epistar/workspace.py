@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,6 +38,19 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def materialize(df: DataFrame, label: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet under the shared checkpoint folder and read it back.
+
+    Cuts lineage like ``checkpoint()`` (a lost executor recomputes from this table, not
+    from the start) while giving later joins a fresh relation, so one result can be
+    joined with itself or with other materialized results freely.
+    """
+    spark = df.sparkSession
+    path = _join(checkpoint_dir(spark), "tables", f"{label}-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder under which this library keeps its zones."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
