@@ -27,16 +27,17 @@ def sink_parquet_partitioned(
     key: str = "dateannounced",
     mode: str = "overwrite",
     compression: str = "gzip",
-    rebalance: bool = False,
+    rebalance: bool = True,
 ) -> None:
     """Write ``df`` as Parquet with one folder per value of ``key``.
 
     Modes: ``overwrite`` replaces everything under ``path``; ``partitions`` replaces only the
     folders of key values present in ``df`` and leaves the others as they were; ``append``
     adds files. NULL keys go to Spark's default-partition folder and read back as NULL.
-    ``rebalance`` shuffles rows by ``key`` first (Spark splits hot keys), which bounds the file
-    count when the input is not clustered by key; input that arrives in key order, such as
-    reports by entry order, needs no shuffle.
+    ``rebalance`` (the default) shuffles rows by ``key`` first: each key's rows reach few
+    tasks, so each folder gets few, well-sized files, and adaptive execution splits a key
+    holding a large share of the rows over several tasks. Turn it off only for input that
+    is already clustered by key and small enough per task.
     """
     if mode not in PARQUET_MODES:
         raise ValueError(f"mode must be one of {PARQUET_MODES}, not {mode!r}")
