@@ -30,7 +30,7 @@ from epistar.schemas import (
     STATE_TEXT_COLUMNS,
     STATE_TEXT_SCHEMA,
 )
-from epistar.sinks.catalog import ensure_database, sink_catalog_table
+from epistar.sinks.catalog import ensure_database, ensure_table, sink_catalog_table
 from epistar.sinks.files import (
     sink_csv_header,
     sink_csv_headerless,
@@ -273,10 +273,7 @@ def scan_catalog_table_from_tables(spark: SparkSession, tables: str) -> DataFram
     """Register the reports as ``raw.case_reports`` and read the table back by name."""
     root = _folder(spark, "catalog", tables)
     ensure_database(spark, "raw", f"{root}/raw")
-    if not spark.catalog.tableExists("raw.case_reports"):
-        spark.createDataFrame([], REPORT_SCHEMA).write.option("path", f"{root}/raw/case_reports").saveAsTable(
-            "raw.case_reports"
-        )
+    ensure_table(spark, "raw.case_reports", f"{root}/raw/case_reports", REPORT_SCHEMA)
     sink_catalog_table(_reports(spark, tables), "raw.case_reports", "overwrite")
     return scan_catalog_table(spark, "raw", "case_reports")
 
@@ -285,10 +282,7 @@ def sink_catalog_table_from_tables(spark: SparkSession, tables: str) -> DataFram
     """Write the reports, columns in reverse order, to ``staging.reports``; columns match by name."""
     root = _folder(spark, "catalog", tables)
     ensure_database(spark, "staging", f"{root}/staging")
-    if not spark.catalog.tableExists("staging.reports"):
-        spark.createDataFrame([], REPORT_SCHEMA).write.option("path", f"{root}/staging/reports").saveAsTable(
-            "staging.reports"
-        )
+    ensure_table(spark, "staging.reports", f"{root}/staging/reports", REPORT_SCHEMA)
     reordered = _reports(spark, tables).select(*reversed(REPORT_COLUMNS))
     sink_catalog_table(reordered, "staging.reports", "overwrite")
     return spark.table("staging.reports").select(*REPORT_COLUMNS)
