@@ -30,6 +30,19 @@ def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     return pc.fill_null(batch.column(column).cast(pa.binary()), b"").to_pylist()
 
 
+def record_batches(rows: Iterable[tuple], fields: dict[str, pa.DataType], text: int | None = None, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Collect rows into batches of at most 10,000 rows or ``limit`` characters of field ``text``."""
+    schema, held, size = pa.schema(fields.items()), [], 0
+    for row in rows:
+        held.append(row)
+        size += len(row[text]) if text is not None else 0
+        if len(held) == 10_000 or size >= limit:
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
+            held, size = [], 0
+    if held:
+        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
+
+
 class WordHashes(dict):
     """Maps a word (bytes) to its 64-bit hash and remembers frequent ones up to a fixed number."""
 
