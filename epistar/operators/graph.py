@@ -6,10 +6,10 @@ checkpoint folder, which cuts lineage (a lost executor recomputes one round, not
 them) and keeps plans small. Only a row count per round reaches the driver, to decide
 when to stop.
 
-- Clusters: minimum-label propagation with pointer jumping. Each round a node takes the
-  smallest label among itself and its neighbours, then the label of its label; labels
-  are always members of the node's component, so the fixed point labels every component
-  with its smallest member, in a number of rounds logarithmic in typical chain lengths.
+- Clusters: each round, an edge offers the label of its neighbour's label to a node and to
+  the node's own label, and every label takes the smallest offer. Labels are always members
+  of the node's component, so the fixed point names every component by its smallest member.
+  Whole trees of labels move at once, so long chains need few rounds.
 - Generations: breadth-first search from all roots at once; round k finds the nodes first
   reached by a path of k edges.
 
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistar.functions.text import ascii_trim
-from epistar.workspace import materialize
+from epistar.workspace import Rounds, materialize
 
 PATIENT_PATTERN = r"^P[0-9]+$"
 
@@ -51,71 +51,51 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, cluster, size): each node's component, labelled by its smallest member."""
-    edges = materialize(edges, "edges")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """(node, cluster, size): each node's component, labelled by its smallest member.
+
+    ``edges`` has the columns src and dst, of any one type that can be ordered.
+    """
+    edges = materialize(edges.select("src", "dst"), "edges")
     both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
         edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
     )
-    labels = materialize(_nodes(edges).select("node", F.col("node").alias("label")), "labels")
-    for _ in range(max_rounds):
-        lowest = (
-            both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("nl")), "b")
-            .groupBy(F.col("a").alias("node"))
-            .agg(F.min("nl").alias("nl"))
-        )
-        spread = labels.join(lowest, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("nl"), F.col("label"))).alias("label"),
+    rounds = Rounds(edges.sparkSession, "labels")
+    labels = rounds.write(_nodes(edges).select("node", F.col("node").alias("label")))
+    while True:
+        above = labels.select(F.col("node").alias("label"), F.col("label").alias("upper"))
+        labelled = labels.join(above, "label")
+        offers = both.join(labelled.select(F.col("node").alias("b"), F.col("upper").alias("offer")), "b").join(
+            labels.select(F.col("node").alias("a"), "label"), "a"
         )
-        parents = spread.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        new_label = F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label")))
-        labels = materialize(
-            spread.join(parents, "label", "left").select(
-                "node", new_label.alias("label"), (new_label != F.col("old")).alias("changed")
-            ),
-            "labels",
+        offers = offers.select(F.explode(F.array("a", "label")).alias("node"), "offer")
+        lowest = offers.groupBy("node").agg(F.min("offer").alias("offer"))
+        least = F.least("label", "upper", "offer")
+        labels = rounds.write(
+            labelled.join(lowest, "node", "left").select("node", least.alias("label"), (least != F.col("label")).alias("changed"))
         )
         if labels.where("changed").isEmpty():
             break
-    else:
-        raise RuntimeError(f"cluster labels still changing after {max_rounds} rounds")
     labels = labels.select("node", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("cluster"), "size")
 
 
-def chain_generations(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def chain_generations(edges: DataFrame) -> DataFrame:
     """(node, generation): fewest edges from any root (a node without incoming edges).
 
-    Nodes reachable only through cycles get NULL.
+    Nodes reachable only through cycles get NULL. Each round writes the nodes it finds; what
+    was found before is read from the rounds' own tables.
     """
     edges = materialize(edges, "edges")
     nodes = _nodes(edges)
-    roots = materialize(nodes.join(edges.select(F.col("dst").alias("node")), "node", "left_anti"), "roots")
-    found = [roots.withColumn("generation", F.lit(0))]
-    seen = roots
-    frontier = roots
-    for g in range(1, max_rounds + 1):
-        step = materialize(
-            frontier.join(edges, frontier["node"] == edges["src"])
-            .select(F.col("dst").alias("node"))
-            .distinct()
-            .join(seen, "node", "left_anti"),
-            "frontier",
-        )
-        if step.isEmpty():
-            break
-        found.append(step.withColumn("generation", F.lit(g)))
-        seen = materialize(seen.union(step), "seen")
-        frontier = step
-    generations = found[0]
-    for part in found[1:]:
-        generations = generations.unionByName(part)
-    return nodes.join(generations, "node", "left").select(
-        "node", F.col("generation").cast("int").alias("generation")
-    )
+    roots = nodes.join(edges.select(F.col("dst").alias("node")), "node", "left_anti")
+    frontier = found = materialize(roots.withColumn("generation", F.lit(0)), "generation")
+    while not frontier.isEmpty():
+        step = frontier.join(edges, frontier["node"] == edges["src"]).select(F.col("dst").alias("node"), (F.col("generation") + 1).alias("generation"))
+        frontier = materialize(step.distinct().join(found.select("node"), "node", "left_anti"), "generation")
+        found = found.unionByName(frontier)
+    return nodes.join(found, "node", "left").select("node", F.col("generation").cast("int").alias("generation"))
 
 
 def top_sources(edges: DataFrame, k: int = 20) -> DataFrame:

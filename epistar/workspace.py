@@ -51,6 +51,24 @@ def materialize(df: DataFrame, label: str = "step") -> DataFrame:
     return spark.read.parquet(path)
 
 
+class Rounds:
+    """Results of an iteration, each written over the one before the last.
+
+    A round may read the result of the previous one, so two folders are enough however many
+    rounds there are.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark, self.done = spark, 0
+        self.base = _join(checkpoint_dir(spark), "tables", f"{label}-{uuid.uuid4().hex}")
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}-{self.done % 2}"
+        df.write.mode("overwrite").parquet(path)
+        self.done += 1
+        return self.spark.read.parquet(path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder under which this library keeps its zones."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
