@@ -9,9 +9,9 @@ length, pass through the driver.
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,54 +31,65 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 
 
+#: Punctuation after a word; split off, so that a word is learned once with and without it.
+TAIL = re.compile(rb"(?<=[a-z])([!-/:-@\[-`{-~]+)(?=[\x20\t-\r]|\Z)")
+
+
 class WordTokens:
-    """Token ids of words, each part of a word encoded once; texts are joined from them.
+    """Token ids of words, each word encoded once; texts are joined from them.
 
-    This is exact for vocabularies that ignore case and drop white space and whose tokens hold
-    either letters or punctuation: no token then spans two words, or a word and the punctuation
-    after it.
+    This is exact for vocabularies that ignore case and drop white space, whose tokens hold either
+    letters or punctuation, and that mark the last token of a word: no token then spans two words,
+    or a word and the punctuation after it.
     """
 
     def __init__(self, path: str, remembered: int = 600_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # text that looks like a special token is text
+        self.is_last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.is_last[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
         self.remembered = remembered
         self._forget()
 
     def _forget(self) -> None:
         self.words: dict[bytes, int] = {}
-        self.coded: dict[str, list[int]] = {}
-        self.ids = array("I")
-        self.ends = array("q", [0])
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = []
-        for word in words:
-            text = word.decode()
-            stem = text.rstrip(string.punctuation)
-            parts.append((stem, text[len(stem) :]) if len(stem) < len(text) and stem.isalpha() else (text,))
-        new = list({part for split in parts for part in split}.difference(self.coded))
-        self.coded.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        for word, split in zip(words, parts, strict=True):
-            self.words[word] = len(self.words)
-            for part in split:
-                self.ids.extend(self.coded[part])
-            self.ends.append(len(self.ids))
+        self.ids = np.empty(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: list[bytes]) -> None:
+        texts = b" ".join(words).decode().split(" ")
+        simple = np.array([text.isalpha() or not text.strip(string.punctuation) for text in texts])
+        one, many = [w for w, s in zip(texts, simple, strict=True) if s], [w for w, s in zip(texts, simple, strict=True) if not s]
+        ids = np.fromiter(chain.from_iterable(self._encode([" ".join(one[i : i + 1000]) for i in range(0, len(one), 1000)])), np.uint32)
+        ends = np.flatnonzero(self.is_last[ids]) + 1
+        if len(ends) != len(one):  # a letter unknown to the vocabulary's rules: take each by itself
+            many, ids, ends = texts, ids[:0], ends[:0]
+            simple[:] = False
+        coded = self._encode(many)
+        ends = np.concatenate([ends, len(ids) + np.cumsum([len(c) for c in coded], dtype=np.int64)])
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(coded), np.uint32)])
+        order = np.argsort(~simple, kind="stable").tolist()
+        self.words.update(zip((words[i] for i in order), range(len(self.words), len(self.words) + len(words)), strict=True))
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends])
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids one after another, and the number of ids up to each text's end."""
-        split = [text.lower().split() for text in texts]
+        split = [TAIL.sub(rb" \1", text.lower()).split() for text in texts]
         if len(self.words) > self.remembered:
             self._forget()
-        self._learn(set().union(*split).difference(self.words))
+        if new := list(set().union(*split).difference(self.words)):
+            self._learn(new)
         counts = np.array([len(words) for words in split])
         words = np.fromiter(map(self.words.__getitem__, chain.from_iterable(split)), np.int64, counts.sum())
-        all_ends = np.array(self.ends)
-        starts = all_ends[words]
-        sizes = all_ends[words + 1] - starts
+        starts = self.ends[words]
+        sizes = self.ends[words + 1] - starts
         total = np.concatenate([[0], np.cumsum(sizes)])
-        ids = np.array(self.ids, np.uint32)[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
-        return ids, total[np.cumsum(counts)]
+        ids = self.ids[np.arange(total[-1]) + np.repeat(starts - total[:-1], sizes)]
+        return ids, total[np.concatenate([[0], np.cumsum(counts)])[1:]]
 
 
 @lru_cache(maxsize=1)
