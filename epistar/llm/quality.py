@@ -69,14 +69,17 @@ def measure_quality(docs: DataFrame) -> DataFrame:
         .withColumn("_runs", F.expr(f"CASE WHEN size(_words) >= 5 THEN {runs} ELSE array() END"))
         .withColumn("_lines", lines)
     )
-    measured = measured.withColumns({
+    measures = {
         "n_words": F.size("_words").cast("long"),
         "word_chars": chars.cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "n_repeat_words": F.expr(REPEATED_WORDS),
         "clean_text": F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line_fails(line)), "\n"),
-    }).drop("_words", "_runs", "_lines")
+    }
+    # As a generator's output, a measure is computed once, also if a filter on the verdict follows.
+    added = F.inline(F.array(F.struct(*(value.alias(name) for name, value in measures.items()))))
+    measured = measured.select(*(c for c in docs.columns if c not in (*measures, "base_failed", "kept")), added)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     enough = F.length("clean_text") >= MIN_KEPT_SHARE * F.length(text)
     return measured.withColumn("base_failed", failed).withColumn("kept", ~failed & enough)
