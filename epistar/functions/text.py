@@ -16,11 +16,12 @@ from epistar.schemas import STATE_CODE_PREFIX
 # ASCII white space: space, tab, line feed, carriage return, form feed, vertical tab.
 ASCII_SPACE = r"[ \t\n\r\f\x0B]"
 
+# Patterns end in \z: "$" would also match before a final line break of any kind.
 # An optional sign and ASCII digits, optionally followed by '.' and a fraction that is dropped.
-LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(?:[.][0-9]*)?$"
+LENIENT_INT_PATTERN = r"^([+-]?[0-9]+)(?:[.][0-9]*)?\z"
 
 # A plain decimal number: optional sign, digits, optional fraction (or a fraction alone).
-PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,7 +30,7 @@ def _col(c: Column | str) -> Column:
 
 def ascii_trim(c: Column | str) -> Column:
     """Remove leading and trailing ASCII white space (Spark's ``trim`` removes only spaces)."""
-    return F.regexp_replace(_col(c), rf"^{ASCII_SPACE}+|{ASCII_SPACE}+$", "")
+    return F.regexp_replace(_col(c), rf"^{ASCII_SPACE}+|{ASCII_SPACE}+\z", "")
 
 
 def lenient_int(c: Column | str) -> Column:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from epistar.functions.text import ascii_trim
 from epistar.workspace import Rounds, materialize
 
-PATIENT_PATTERN = r"^P[0-9]+$"
+PATIENT_PATTERN = r"^P[0-9]+\z"
 
 
 def transmission_edges(reports: DataFrame) -> DataFrame:

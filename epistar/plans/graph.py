@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistar.functions.text import ascii_trim
 from epistar.operators.graph import chain_generations, connected_components, top_sources, transmission_edges
 from epistar.workspace import read_table
 
@@ -38,6 +39,31 @@ def top_spreaders_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     return top_spreaders(read_table(spark, tables, "case_reports"))
 
 
+def transmission_between_states(reports: DataFrame) -> DataFrame:
+    """Infections by the source's and the patient's state, with the median days between their reports.
+
+    A patient's state and date come from the rows with the smallest entry id: the first state
+    code in binary order and the earliest date. Sources without rows have neither.
+    """
+    named = reports.where(F.col("patientnumber").isNotNull()).select(
+        F.upper(ascii_trim("patientnumber")).alias("patient"), "entry_id", "statecode", "dateannounced"
+    )
+    by_row = named.groupBy("patient", "entry_id").agg(F.min("statecode").alias("state"), F.min("dateannounced").alias("date"))
+    first = by_row.groupBy("patient").agg(F.min_by(F.struct("state", "date"), "entry_id").alias("first")).select("patient", "first.*")
+    edges = (
+        transmission_edges(reports)
+        .join(first.toDF("src", "from_state", "from_date"), "src", "left")
+        .join(first.toDF("dst", "to_state", "to_date"), "dst", "left")
+    )
+    return edges.groupBy("from_state", "to_state").agg(
+        F.count(F.lit(1)).alias("infections"), F.median(F.datediff("to_date", "from_date")).alias("median_days")
+    )
+
+
+def transmission_between_states_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    return transmission_between_states(read_table(spark, tables, "case_reports"))
+
+
 _ASCII_WS = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
 
 _EDGES_CTE = f"""
@@ -53,3 +79,15 @@ c AS (SELECT src AS patient, CAST(COUNT(*) AS BIGINT) AS infected FROM edges GRO
 SELECT CAST(row_number() OVER (ORDER BY infected DESC, patient ASC) AS INTEGER) AS rank, patient, infected
 FROM c ORDER BY infected DESC, patient ASC LIMIT 20
 """
+
+# A patient's first row gives state and date.
+TRANSMISSION_BETWEEN_STATES_SQL = f"""
+WITH {_EDGES_CTE},
+n AS (SELECT upper(trim(patientnumber, {_ASCII_WS})) AS patient, entry_id, statecode, dateannounced
+      FROM case_reports WHERE patientnumber IS NOT NULL),
+f AS (SELECT patient, min(statecode) AS state, min(dateannounced) AS d FROM n
+      WHERE (patient, entry_id) IN (SELECT (patient, min(entry_id)) FROM n GROUP BY patient) GROUP BY patient)
+SELECT a.state AS from_state, b.state AS to_state, CAST(COUNT(*) AS BIGINT) AS infections,
+  CAST(median(date_diff('day', a.d, b.d)) AS DOUBLE) AS median_days
+FROM edges LEFT JOIN f a ON src = a.patient LEFT JOIN f b ON dst = b.patient GROUP BY a.state, b.state
+"""

@@ -17,12 +17,14 @@ from epistar.plans.jobs import (
     extract_legacy_reports,
     extract_states,
     load_case_fact,
+    load_date_dim,
     load_state_dim,
+    stage_calendar,
     stage_states,
     write_staged_fact,
 )
 from epistar.plans.mart import stage_case_fact_from_sources
-from epistar.schemas import STATE_TEXT_SCHEMA
+from epistar.schemas import STAGED_CALENDAR_SCHEMA, STATE_TEXT_SCHEMA
 from epistar.sources.files import scan_csv_gzip, scan_csv_header, scan_parquet_partitioned
 from epistar.workspace import read_table, run_folder
 
@@ -71,6 +73,21 @@ def job_load_state_dim_from_tables(spark: SparkSession, tables: str) -> DataFram
     return spark.read.parquet(zones.mart_states)
 
 
+def job_stage_dates_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """The staged calendar with the listed holidays, read back from its file."""
+    zones = _zones(spark, "stage_dates", tables)
+    stage_calendar(spark, zones, holidays=read_table(spark, tables, "holidays"))
+    return scan_csv_header(spark, zones.staging_calendar, STAGED_CALENDAR_SCHEMA)
+
+
+def job_load_date_dim_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """The date dimension loaded from the staged calendar."""
+    zones = _zones(spark, "load_date_dim", tables)
+    stage_calendar(spark, zones, holidays=read_table(spark, tables, "holidays"))
+    load_date_dim(spark, zones)
+    return spark.read.parquet(zones.mart_dates)
+
+
 def job_stage_case_fact_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The staged fact from the reports and the state list, written and read back."""
     zones = _zones(spark, "stage_case_fact", tables)

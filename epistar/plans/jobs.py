@@ -21,14 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistar.operators.calendar import date_keys, generate_calendar
-from epistar.operators.lookups import bounded_broadcast, select_control_dates
-from epistar.operators.mapping import conform_legacy_reports
+from epistar.operators.lookups import select_control_dates
+from epistar.operators.mapping import conform_legacy_reports, map_columns
 from epistar.plans.mart import mart_fact, stage_case_fact, state_dimension
 from epistar.schemas import (
     CALENDAR_END,
     CALENDAR_START,
     CALENDAR_SCHEMA,
     REPORT_COLUMNS,
+    REPORT_SCHEMA,
     STAGED_CALENDAR_SCHEMA,
     STATE_TEXT_COLUMNS,
     STATE_TEXT_SCHEMA,
@@ -95,10 +96,18 @@ def extract_cases_full(reports: DataFrame, zones: Zones) -> None:
 def extract_cases_incremental(reports: DataFrame, control: DataFrame, zones: Zones) -> None:
     """Copy the reports of the control dates, replacing only those dates' partitions.
 
-    Control columns are not added and a date listed twice does not repeat rows.
+    Control columns are not added and a date listed twice does not repeat rows. A control
+    date that no longer has reports loses those it had in the raw zone.
     """
     selected = select_control_dates(reports.select(*REPORT_COLUMNS), control)
     sink_parquet_partitioned(selected, zones.raw_cases, "dateannounced", "partitions")
+    spark = reports.sparkSession
+    current = selected.select(F.col("dateannounced").alias("run_date")).distinct()
+    gone = control.select("run_date").distinct().join(current, "run_date", "left_anti")
+    stale = select_control_dates(scan_parquet_partitioned(spark, zones.raw_cases), gone)
+    empty = spark.createDataFrame([], REPORT_SCHEMA).drop("dateannounced")
+    for row in stale.select("dateannounced").distinct().collect():  # at most the control dates
+        empty.write.mode("overwrite").parquet(f"{zones.raw_cases}/dateannounced={row['dateannounced']}")
 
 
 def extract_legacy_reports(legacy: DataFrame, zones: Zones) -> None:
@@ -123,6 +132,18 @@ def load_state_dim(spark: SparkSession, zones: Zones) -> None:
     state_dimension(staged).write.mode("overwrite").parquet(zones.mart_states)
 
 
+# Source column and type, staged column and type.
+STAGED_CALENDAR_MAPPING = [
+    ("date_id", "bigint", "date_id", "int"),
+    ("full_date_time", "string", "full_date", "string"),
+    ("year", "bigint", "year", "int"),
+    ("month", "string", "month", "string"),
+    ("day", "string", "day", "string"),
+    ("weekend", "boolean", "weekend", "boolean"),
+    ("holiday", "boolean", "holiday", "boolean"),
+]
+
+
 def stage_calendar(
     spark: SparkSession,
     zones: Zones,
@@ -131,17 +152,8 @@ def stage_calendar(
     holidays: DataFrame | None = None,
 ) -> None:
     """Generate the calendar and stage it as CSV with a header (date_id and year as int)."""
-    cal = generate_calendar(spark, start, end, holidays)
-    staged = cal.select(
-        F.col("date_id").cast("int").alias("date_id"),
-        F.col("full_date_time").alias("full_date"),
-        F.col("year").cast("int").alias("year"),
-        "month",
-        "day",
-        "weekend",
-        "holiday",
-    )
-    sink_csv_header(staged.coalesce(1), zones.staging_calendar)
+    calendar = generate_calendar(spark, start, end, holidays)
+    sink_csv_header(map_columns(calendar, STAGED_CALENDAR_MAPPING).coalesce(1), zones.staging_calendar)
 
 
 def load_date_dim(spark: SparkSession, zones: Zones) -> None:
@@ -162,7 +174,7 @@ def load_date_dim(spark: SparkSession, zones: Zones) -> None:
 def stage_fact_from_zones(spark: SparkSession, zones: Zones) -> None:
     """Build the staged fact from the raw extract and the two mart dimensions."""
     reports = scan_parquet_partitioned(spark, zones.raw_cases)
-    dates = bounded_broadcast(date_keys(spark.read.parquet(zones.mart_dates)))
+    dates = date_keys(spark.read.parquet(zones.mart_dates))
     states = spark.read.parquet(zones.mart_states).select("state_code", "state_id")
     write_staged_fact(stage_case_fact(reports, dates, states), zones)
 

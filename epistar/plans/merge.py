@@ -18,7 +18,7 @@ from epistar.operators.keys import assign_surrogate_keys, require_unique
 from epistar.operators.lookups import calendar_keys, select_control_dates
 from epistar.operators.mapping import conform_legacy_reports
 from epistar.plans.mart import stage_case_fact, state_keys
-from epistar.schemas import CALENDAR_END, CALENDAR_START, REPORT_COLUMNS, STATE_TEXT_COLUMNS
+from epistar.schemas import CALENDAR_END, CALENDAR_START, REPORT_COLUMNS, STATE_DIM_SCHEMA, STATE_TEXT_COLUMNS
 from epistar.sinks.catalog import ensure_database
 from epistar.sinks.files import sink_parquet_partitioned
 from epistar.workspace import read_table, run_folder
@@ -30,8 +30,12 @@ def replace_table_atomically(spark: SparkSession, df: DataFrame, table: str, fol
     """Write ``df`` to a new version under ``folder`` and point catalog ``table`` at it.
 
     Returns the new version's path. Earlier versions stay on storage for readers that
-    still use them.
+    still use them. A table keeps its columns and types; others are refused.
     """
+    if spark.catalog.tableExists(table):
+        old, new = ([(f.name, f.dataType) for f in x.schema] for x in (spark.table(table), df))
+        if old != new:
+            raise ValueError(f"{table} has {old}, not {new}")
     version = f"{folder.rstrip('/')}/v{int(time.time() * 1000)}_{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(version)
     if spark.catalog.tableExists(table):
@@ -88,7 +92,10 @@ def merge_state_dim_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     root = run_folder(spark, "merge_state_dim", tables)
     ensure_database(spark, "mart", f"{root}/mart")
     table = f"mart.state_dim_{root.rsplit('_', 1)[-1]}"
-    replace_table_atomically(spark, read_table(spark, tables, "state_dim_prev"), table, f"{root}/state_dim")
+    earlier = read_table(spark, tables, "state_dim_prev")
+    earlier = earlier.select(*[F.col(f.name).cast(f.dataType) for f in STATE_DIM_SCHEMA])
+    spark.sql(f"DROP TABLE IF EXISTS {table}")  # an external table of an earlier run; its files stay
+    replace_table_atomically(spark, earlier, table, f"{root}/state_dim")
     merge_state_dim_table(spark, read_table(spark, tables, "state_tracker"), table, f"{root}/state_dim")
     return spark.table(table)
 
@@ -158,7 +165,8 @@ def diff_report_sources(reports: DataFrame, legacy: DataFrame) -> DataFrame:
     holds exactly one version of the id; otherwise it is NULL.
     """
     cols = REPORT_COLUMNS
-    current = reports.select(*cols).distinct().withColumn("__side", F.lit(1))
+    known = reports.join(legacy.select("entry_id").distinct(), "entry_id", "left_semi")
+    current = known.select(*cols).distinct().withColumn("__side", F.lit(1))
     older = conform_legacy_reports(legacy).distinct().withColumn("__side", F.lit(2))
     rows = current.unionByName(older).groupBy(*cols).agg(
         F.max(F.col("__side") == 1).alias("in_current"), F.max(F.col("__side") == 2).alias("in_legacy")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from epistar.functions.text import ascii_trim, lenient_int
 from epistar.operators.aggregates import status_sum
 from epistar.plans.reports import gender_group
-from epistar.schemas import CALENDAR_END, CALENDAR_START, CONFIRMED, DECEASED, RECOVERED
+from epistar.schemas import CONFIRMED, DECEASED, RECOVERED
 from epistar.workspace import read_table
 
 HORIZON_DAYS = 14
@@ -29,28 +29,35 @@ TREND_DAYS = 28
 LEVEL_DAYS = 7
 
 
+def last_full_day(reports: DataFrame) -> dt.date | None:
+    """The last day with at least a fifth of the median day's reports.
+
+    A few reports carry wrong years; such days do not count as the end of reporting.
+    """
+    days = reports.where(F.col("dateannounced").isNotNull()).groupBy("dateannounced").agg(F.count(F.lit(1)).alias("n"))
+    usual = days.agg(F.median("n").alias("usual"))
+    return days.join(F.broadcast(usual), F.col("n") * 5 >= F.col("usual")).agg(F.max("dateannounced")).first()[0]
+
+
 def forecast_state_confirmed(
     reports: DataFrame,
     horizon: int = HORIZON_DAYS,
-    start: dt.date = CALENDAR_START,
-    end: dt.date = CALENDAR_END,
+    origin: dt.date | None = None,
     trend_days: int = TREND_DAYS,
     level_days: int = LEVEL_DAYS,
 ) -> DataFrame:
-    """Forecast each state's daily confirmed cases for ``horizon`` days after its last report.
+    """Forecast each state's daily confirmed cases for the ``horizon`` days after ``origin``.
 
-    History is the state's daily confirmed sums on days of the date dimension's range
-    [start, end]; the forecast for day h is max(0, level + slope * (h + (level_days-1)/2)),
-    with level the mean of the last ``level_days`` days and slope the least-squares trend
-    of the last ``trend_days`` days.
+    ``origin`` is the same for all states, by default the last full day of reports. The
+    forecast for day h is max(0, level + slope * (h + (level_days-1)/2)), with level the mean
+    of the last ``level_days`` days and slope the least-squares trend of the last
+    ``trend_days`` days; days without reports count as 0.
     """
-    known = reports.where(
-        F.col("statecode").isNotNull() & F.col("dateannounced").between(F.lit(start), F.lit(end))
-    ).withColumn("count", lenient_int("numcases"))
+    known = reports.where(F.col("statecode").isNotNull()).withColumn("count", lenient_int("numcases"))
     daily = known.groupBy("statecode", "dateannounced").agg(
         status_sum("currentstatus", "count", CONFIRMED).alias("confirmed")
     )
-    last = daily.groupBy("statecode").agg(F.max("dateannounced").alias("last_date"))
+    last = known.select("statecode").distinct().withColumn("last_date", F.lit(origin or last_full_day(reports)).cast("date"))
     window = last.select(
         "statecode",
         "last_date",
@@ -99,7 +106,7 @@ def outcome_features(reports: DataFrame) -> DataFrame:
     """Closed cases (exactly Deceased or Recovered) with label and model inputs."""
     closed = reports.where(F.col("currentstatus").isin(DECEASED, RECOVERED))
     age_text = ascii_trim("agebracket")
-    age = F.when(age_text.rlike(r"^([0-9]+([.][0-9]*)?|[.][0-9]+)$"), age_text.try_cast("double"))
+    age = F.when(age_text.rlike(r"^([0-9]+([.][0-9]*)?|[.][0-9]+)\z"), age_text.try_cast("double"))
     bucket = F.pmod(F.xxhash64("entry_id"), F.lit(1000)) / 1000.0
     return closed.select(
         "entry_id",

@@ -72,6 +72,12 @@ def map_cast_decimal_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     return map_columns(_states(spark, tables), mapping)
 
 
+def map_cast_narrow_int_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    """Entry ids of the older export as stored and as 32-bit integers; ids that do not fit become NULL."""
+    mapping = [("entry_id", "bigint", "entry_id", "bigint"), ("entry_id", "bigint", "entry_id_int", "int")]
+    return map_columns(read_table(spark, tables, "legacy_reports"), mapping)
+
+
 def map_missing_column_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     mapping = [
         ("state_code", "string", "state_code", "string"),

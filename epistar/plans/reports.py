@@ -20,7 +20,7 @@ from pyspark.sql.types import StringType
 from epistar.functions.text import ascii_trim, lenient_int, prefix_code, text_to_date
 from epistar.operators.aggregates import status_sum, status_sums
 from epistar.operators.calendar import calendar_size
-from epistar.operators.lookups import bounded_broadcast, calendar_keys
+from epistar.operators.lookups import calendar_keys
 from epistar.plans.mart import state_keys
 from epistar.plans.sqlparts import (
     CALENDAR_CTE,
@@ -324,7 +324,7 @@ SELECT statecode, confirmed, deceased,
 def population_count(c) -> F.Column:
     """Population text as bigint: commas and outer blanks removed, then ASCII digits only."""
     digits = F.regexp_replace(ascii_trim(c), ",", "")
-    return F.when(digits.rlike("^[0-9]+$"), digits.try_cast("bigint"))
+    return F.when(digits.rlike(r"^[0-9]+\z"), digits.try_cast("bigint"))
 
 
 def cases_per_million_by_state(reports: DataFrame, state_list: DataFrame) -> DataFrame:
@@ -409,7 +409,7 @@ def complete_state_date_grid(
     dates = calendar_keys(spark, start, end)
     matched = (
         daily.join(dates, daily["dateannounced"] == dates["calendar_date"], "inner")
-        .join(bounded_broadcast(keys), prefix_code(F.col("statecode")) == keys["state_code"], "inner")
+        .join(keys, prefix_code(F.col("statecode")) == keys["state_code"], "inner")
         .groupBy("state_id", "date_id")
         .agg(F.sum("confirmed").alias("confirmed"))
     )
@@ -500,8 +500,8 @@ def gender_group(c) -> F.Column:
 def age_band(c) -> F.Column:
     """Ten-year band of a plain non-negative age in years (integer or decimal); else NULL."""
     t = ascii_trim(c)
-    years = F.when(t.rlike(r"^([0-9]+([.][0-9]*)?|[.][0-9]+)$"), t.try_cast("decimal(38,6)"))
-    return (F.floor(years / 10) * 10).try_cast("int")
+    years = F.when(t.rlike(r"^([0-9]+([.][0-9]*)?|[.][0-9]+)\z"), F.concat(F.lit("0"), F.substring_index(t, ".", 1)))
+    return (F.floor(years.try_cast("decimal(38,0)") / 10) * 10).try_cast("int")
 
 
 def demographics_by_state(reports: DataFrame) -> DataFrame:

@@ -6,20 +6,13 @@ from pyspark.sql import DataFrame
 
 from epistar.sources.files import CSV_TEXT_OPTIONS
 
-# Writer-side CSV options: empty text is written quoted so it reads back as empty, not NULL.
-CSV_WRITE_OPTIONS = {**CSV_TEXT_OPTIONS, "emptyValue": '""'}
+# Writer-side CSV options: empty text is written quoted, so it reads back as empty, not NULL.
+CSV_WRITE_OPTIONS = {**CSV_TEXT_OPTIONS, "nullValue": "", "emptyValue": '""'}
 del CSV_WRITE_OPTIONS["mode"]
 
 # Write modes of the partitioned Parquet sink.
 PARQUET_MODES = ("overwrite", "partitions", "append")
 
-# Largest table the single-file CSV sink accepts; it funnels all rows through one task.
-SINGLE_FILE_ROW_LIMIT = 5_000_000
-
-
-class TooLargeForSingleFile(ValueError):
-    """A table is too large to write through one task."""
-
 
 def sink_parquet_partitioned(
     df: DataFrame,
@@ -62,16 +55,12 @@ def sink_csv_headerless(df: DataFrame, path: str, mode: str = "overwrite") -> No
     df.write.options(**CSV_WRITE_OPTIONS).option("header", "false").mode(mode).csv(path)
 
 
-def sink_csv_single_gzip(
-    df: DataFrame, path: str, mode: str = "overwrite", max_rows: int = SINGLE_FILE_ROW_LIMIT
-) -> None:
-    """Write a small table as exactly one headerless gzip CSV file.
+def sink_csv_single_gzip(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Write a table as exactly one headerless gzip CSV file.
 
-    All rows pass through one task, so the table's size is checked first.
+    One file means one writing task; use it for tables such as dimensions, and
+    ``sink_csv_headerless`` for large ones.
     """
-    n = df.count()
-    if n > max_rows:
-        raise TooLargeForSingleFile(f"{n} rows exceed the single-file limit of {max_rows}")
     (
         df.coalesce(1)
         .write.options(**CSV_WRITE_OPTIONS)

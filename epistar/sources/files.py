@@ -1,8 +1,8 @@
 """File readers. Every reader takes an explicit schema; nothing is inferred.
 
-CSV written by ``epistar.sinks`` is lossless for text: NULL is written as ``\\N`` and an
-empty value as ``""``, quotes are doubled, and outer blanks are kept. The readers below
-use the same conventions (``CSV_TEXT_OPTIONS``).
+CSV written by ``epistar.sinks`` is lossless for text: NULL is an empty field and an empty
+value is ``""``, quotes are doubled, and blanks and line breaks of any kind are kept. The
+readers below use the same conventions (``CSV_TEXT_OPTIONS``).
 """
 
 from __future__ import annotations
@@ -16,14 +16,16 @@ from pyspark.sql.types import StructType
 
 from epistar.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 
-# Shared CSV conventions of writers and readers.
+# How files without quoting mark NULL.
 CSV_NULL = "\\N"
+# Reading conventions. An empty field is NULL whatever ``nullValue`` is, so it is set to text that no file holds.
 CSV_TEXT_OPTIONS = {
     "sep": ",",
     "quote": '"',
     "escape": '"',
-    "nullValue": CSV_NULL,
+    "nullValue": "\x00null\x00",
     "emptyValue": "",
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
