@@ -40,6 +40,7 @@ from epistar.sinks.files import (
     sink_parquet_partitioned,
 )
 from epistar.sources.files import scan_csv_gzip, scan_csv_header, scan_parquet_partitioned
+from epistar.workspace import materialize
 
 
 @dataclass(frozen=True)
@@ -157,7 +158,11 @@ def stage_calendar(
 
 
 def load_date_dim(spark: SparkSession, zones: Zones) -> None:
-    """Load the date dimension from the staged calendar, checking its header."""
+    """Load the date dimension from the staged calendar, checking its header.
+
+    The calendar is read to the end before the dimension is replaced, so a bad file leaves the
+    dimension as it was.
+    """
     staged = scan_csv_header(spark, zones.staging_calendar, STAGED_CALENDAR_SCHEMA)
     dim = staged.select(
         F.col("date_id").cast("bigint").alias("date_id"),
@@ -168,7 +173,8 @@ def load_date_dim(spark: SparkSession, zones: Zones) -> None:
         "weekend",
         "holiday",
     )
-    dim.select(*[f.name for f in CALENDAR_SCHEMA.fields]).write.mode("overwrite").parquet(zones.mart_dates)
+    dim = materialize(dim.select(*[f.name for f in CALENDAR_SCHEMA.fields]), "dates")
+    dim.write.mode("overwrite").parquet(zones.mart_dates)
 
 
 def stage_fact_from_zones(spark: SparkSession, zones: Zones) -> None:

@@ -15,6 +15,7 @@ from epistar.functions.text import (
     prefix_code,
     text_to_date,
 )
+from epistar.plans.reports import age_band
 
 COUNT_CASES = [
     (" 7 ", 7),
@@ -36,6 +37,9 @@ COUNT_CASES = [
     ("٣", None),
     ("2147483648", None),
     ("1 2", None),
+    ("7\u0085", None),
+    ("7\u2028", None),
+    ("7\u2029", None),
 ]
 
 
@@ -83,3 +87,9 @@ def test_sum_is_null_only_when_every_row_has_status_and_no_count(spark):
     df = spark.createDataFrame(rows, "g string, s string, n int")
     out = dict(df.groupBy("g").agg(F.sum(case_when_status("s", "n", "Hospitalized")).alias("t")).collect())
     assert out == {"a": None, "b": 0}
+
+
+def test_age_bands_round_down(spark):
+    ages = [("39.999999", 30), ("40", 40), (" 7 ", 0), (".5", 0), ("39.9999999999", 30), ("20-25", None), ("40\u2028", None), (None, None)]
+    df = spark.createDataFrame([(a,) for a, _ in ages], "a string")
+    assert [r[0] for r in df.select(age_band(F.col("a"))).collect()] == [band for _, band in ages]

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from epistar.plans.models import forecast_state_confirmed, predict_report_outcome
+from epistar.plans.models import forecast_state_confirmed, last_full_day, predict_report_outcome
 from epistar.plans.reports import counted
 from epistar.workspace import read_table
 
@@ -17,10 +17,10 @@ ORIGINS = [dt.date(2020, 12, 31), dt.date(2021, 4, 15), dt.date(2021, 6, 30), dt
 
 def test_forecast_backtest_beats_zero_forecast(spark, tables):
     reports = read_table(spark, tables, "case_reports")
-    sse_model = sse_zero = 0.0
+    sse_model = sse_zero = sse_mean = 0.0
     for cutoff in ORIGINS:
         held_start, held_end = cutoff + dt.timedelta(days=1), cutoff + dt.timedelta(days=14)
-        fc = forecast_state_confirmed(reports, end=cutoff).collect()
+        fc = forecast_state_confirmed(reports, origin=cutoff).collect()
         per_state = {}
         for r in fc:
             per_state.setdefault(r["statecode"], []).append(r)
@@ -34,12 +34,19 @@ def test_forecast_backtest_beats_zero_forecast(spark, tables):
             .collect()
         }
         for r in fc:
-            if r["last_date"] != cutoff:
-                continue
             truth = actual.get((r["statecode"], r["forecast_date"]), 0)
             sse_model += (r["forecast"] - truth) ** 2
             sse_zero += truth**2
+            sse_mean += (r["level"] - truth) ** 2
     assert sse_model < sse_zero
+    assert sse_model < 1.5 * sse_mean  # the trend may not cost much against the last week's mean
+
+
+def test_forecast_starts_after_the_last_full_day(spark, tables):
+    reports = read_table(spark, tables, "case_reports")
+    assert last_full_day(reports) == dt.date(2021, 12, 31)
+    starts = forecast_state_confirmed(reports).where("horizon = 1").select("forecast_date").distinct().collect()
+    assert [r[0] for r in starts] == [dt.date(2022, 1, 1)]
 
 
 def _auc(rows):

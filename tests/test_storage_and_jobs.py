@@ -10,21 +10,26 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from epistar.operators.keys import DuplicateKeyError
-from epistar.operators.mapping import MissingColumnError, map_columns
+from epistar.operators.keys import DuplicateKeyError, number_rows
+from epistar.operators.mapping import MissingColumnError, conform_legacy_reports, map_columns
 from epistar.operators.sql import sql_over_frames
 from epistar.plans.jobs import (
     Zones,
     build_mart,
     extract_cases_full,
     extract_cases_incremental,
-    load_state_dim,
     extract_states,
+    load_date_dim,
+    load_state_dim,
+    stage_calendar,
     stage_states,
 )
-from epistar.plans.merge import diff_report_sources, merge_report_sources, merge_state_dim
-from epistar.schemas import REPORT_COLUMNS, STATE_TEXT_COLUMNS, STATE_TEXT_SCHEMA
+from epistar.plans.merge import diff_report_sources, merge_report_sources, merge_state_dim, merge_state_dim_from_tables
+from epistar.plans.quality import duplicate_report_audit
+from epistar.schemas import REPORT_COLUMNS, STATE_DIM_SCHEMA, STATE_TEXT_COLUMNS, STATE_TEXT_SCHEMA
+from epistar.sinks.catalog import ensure_database, sink_catalog_table
 from epistar.sinks.files import sink_csv_header, sink_csv_headerless, sink_csv_single_gzip, sink_parquet_partitioned
+from epistar.sources.catalog import scan_catalog_table
 from epistar.sources.files import scan_csv_gzip, scan_csv_header, scan_csv_headerless, scan_parquet_partitioned
 from epistar.workspace import read_table
 
@@ -35,6 +40,8 @@ AWKWARD = [
     ("Be\"ta", "IN.BB ", " padded ", None, "N/A", "1,000"),
     ("Ga\nmma", "IN.CC", "Mālaami", "1", "2", "3"),
     ("Ga\nmma", "IN.CC", "Mālaami", "1", "2", "3"),
+    ("\\N", "IN.DD", "a\rb", "c\r\nd", "\r", "\n"),
+    ("NULL", "IN.EE", "\"\"", "\\", ",", " "),
 ]
 
 
@@ -191,3 +198,88 @@ def test_merge_and_diff_of_report_sources(spark, small_tables):
             assert diffs[i]["columns"] == names
         else:
             assert diffs[i]["columns"] is None
+
+
+def test_incremental_extract_fills_an_empty_zone_and_drops_what_is_gone(spark, small_tables, scratch_dir):
+    reports = read_table(spark, small_tables, "case_reports")
+    control = read_table(spark, small_tables, "run_control")
+    days = [r[0] for r in control.where("run_date IS NOT NULL").distinct().collect()]
+    zones = Zones(scratch_dir)
+    extract_cases_incremental(reports, control, zones)
+    wanted = reports.where(F.col("dateannounced").isin(days))
+    assert _bag(scan_parquet_partitioned(spark, zones.raw_cases).collect()) == _bag(wanted.select(*REPORT_COLUMNS).collect())
+    day = wanted.agg(F.min("dateannounced")).first()[0]
+    extract_cases_incremental(reports.where(F.col("dateannounced") != day), control, zones)
+    left = scan_parquet_partitioned(spark, zones.raw_cases)
+    assert _bag(left.collect()) == _bag(wanted.where(F.col("dateannounced") != day).select(*REPORT_COLUMNS).collect())
+
+
+def test_state_dimensions_have_declared_types_and_values(spark, small_tables, scratch_dir):
+    zones = Zones(scratch_dir)
+    columns = "state_name string, state_code string, capital string, latitude string, longitude string, population string"
+    # States made up for this test.
+    listed = [("Bree", "IN.BR", "Bree", " 12.97165 ", "N/A", "1,000"), ("Arda", "IN.AR", None, "", None, "\\N"), ("Bree", "IN.BR", "Bree", " 12.97165 ", "N/A", "1,000")]
+    extract_states(spark.createDataFrame(listed, columns), zones)
+    stage_states(spark, zones)
+    load_state_dim(spark, zones)
+    loaded = spark.read.parquet(zones.mart_states)
+    assert [tuple(map(str, r)) for r in loaded.orderBy("state_id").collect()] == [
+        ("1", "Arda", "IN.AR", "None", "None", "None", "\\N"),
+        ("2", "Bree", "IN.BR", "Bree", "12.972", "None", "1,000"),
+    ]
+    merged = merge_state_dim_from_tables(spark, small_tables)
+    assert [(f.name, f.dataType) for f in merged.schema] == [(f.name, f.dataType) for f in STATE_DIM_SCHEMA]
+
+
+def test_catalog_writes_match_by_name_and_append(spark, scratch_dir):
+    ensure_database(spark, "made_up", f"{scratch_dir}/made_up")
+    first = spark.createDataFrame([(1, "a")], "id int, name string")
+    sink_catalog_table(first, "made_up.things")
+    sink_catalog_table(spark.createDataFrame([("b", 2)], "name string, id int"), "made_up.things", mode="append")
+    assert sorted(map(tuple, scan_catalog_table(spark, "made_up", "things").collect())) == [(1, "a"), (2, "b")]
+
+
+def test_conformed_reports_have_the_listed_names_and_types(spark, small_tables):
+    source = read_table(spark, small_tables, "legacy_reports").limit(1)
+    values = {f.name: f.name for f in source.schema} | {"entry_id": 5, "num_cases": 7, "date_announced": "05/04/2021"}
+    row = spark.createDataFrame([tuple(values[c] for c in source.columns)], source.schema)
+    assert conform_legacy_reports(row).first().asDict() == {
+        "entry_id": 5, "statepatientnumber": "state_patient_num", "dateannounced": dt.date(2021, 4, 5), "agebracket": "age_bracket",
+        "gender": "gender", "detectedcity": "detected_city", "detecteddistrict": "detected_district", "detectedstate": "detected_state",
+        "statecode": "state_code", "numcases": "7", "currentstatus": "current_status", "contractedfromwhichpatient": "contacted_from",
+        "notes": "notes", "source_1": "source_1", "source_2": "source_2", "source_3": "source_3", "nationality": "nationality",
+        "typeoftransmission": "types_of_transmission", "statuschangedate": "status_change_date", "patientnumber": "patient_num",
+    }
+
+
+def test_narrowing_turns_overflow_into_null(spark):
+    numbers = spark.createDataFrame([(1 << 31,), (-(1 << 31),), (None,), (7,)], "n long")
+    assert [r[0] for r in map_columns(numbers, [("n", "bigint", "n", "int")]).collect()] == [None, -(1 << 31), None, 7]
+
+
+def test_calendar_jobs_mark_holidays_and_check_the_header(spark, small_tables, scratch_dir):
+    zones = Zones(scratch_dir)
+    holidays = read_table(spark, small_tables, "holidays")
+    stage_calendar(spark, zones, holidays=holidays)
+    load_date_dim(spark, zones)
+    days = {r["full_date_time"]: r for r in spark.read.parquet(zones.mart_dates).collect()}
+    assert len(days) == 699 and days["2020-01-01"]["date_id"] == 1 and days["2020-01-01"]["day"] == "Wed"
+    listed = {str(r[0]) for r in holidays.select("holiday_date").collect()}
+    assert {d for d, r in days.items() if r["holiday"]} == listed & days.keys()
+    sink_csv_header(spark.range(1).toDF("wrong"), zones.staging_calendar)
+    with pytest.raises(Exception):
+        load_date_dim(spark, zones)
+    assert spark.read.parquet(zones.mart_dates).count() == 699
+
+
+def test_audits_shuffle_no_notes(spark, small_tables):
+    reports = read_table(spark, small_tables, "case_reports")
+    plan = duplicate_report_audit(reports)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" in plan and all("notes" not in line for line in plan.split("\n") if "Exchange" in line or "keys=" in line)
+
+
+def test_fact_numbers_are_global_when_nothing_matches(spark):
+    rows = spark.range(2000).selectExpr("CAST(NULL AS INT) AS d", "CAST(id % 700 AS INT) AS x")
+    numbered = number_rows(rows, ["d", "x"], "n").orderBy("n").collect()
+    assert [r["n"] for r in numbered] == list(range(1, 2001))
+    assert [r["x"] for r in numbered] == sorted(r["x"] for r in numbered)
