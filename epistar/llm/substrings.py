@@ -8,7 +8,8 @@ anchor is unique are left out before any text moves.
 Each task keeps a logarithmic family of suffix arrays. A new batch gets its array, is merge-scanned
 against the arrays of all levels for long matches, and arrays of like size are merged into the next
 level. Arrays are ordered by a fingerprint of a suffix's first 400 bytes: that brings long matches
-together like alphabetical order, and arrays merge without their texts.
+together like alphabetical order, and arrays merge without their texts. Blocks of suffixes that are
+equal as a whole enter the arrays once; copies of a text thus cost no more than one.
 """
 
 from __future__ import annotations
@@ -37,19 +38,24 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
-def run_hashes(text: np.ndarray, size: int) -> np.ndarray:
-    """The hash of every run of ``size`` bytes."""
-    n = len(text)
-    if n < size:
-        return np.empty(0, np.uint64)
-    with np.errstate(over="ignore"):
-        powers = np.full(n, _BASE, np.uint64)
-        powers[0] = 1
-        powers = np.multiply.accumulate(powers)
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTES[text] * powers, dtype=np.uint64)])
-        back = np.full(n - size + 1, pow(_BASE, -1, 1 << 64), np.uint64)
-        back[0] = 1
-        return mix((sums[size:] - sums[:-size]) * np.multiply.accumulate(back))
+class TextHashes:
+    """Hashes of any runs of a text's bytes, from sums that are computed once."""
+
+    def __init__(self, text: bytes):
+        n = len(text)
+        powers, self.back = np.full(n + 1, _BASE, np.uint64), np.full(n + 1, pow(_BASE, -1, 1 << 64), np.uint64)
+        powers[0] = self.back[0] = 1
+        self.back = np.multiply.accumulate(self.back)
+        terms = _BYTES[np.frombuffer(text, np.uint8)] * np.multiply.accumulate(powers)[:n]
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(terms, dtype=np.uint64)])
+
+    def at(self, first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        return mix((self.sums[first + sizes] - self.sums[first]) * self.back[first] + sizes.astype(np.uint64))
+
+    def all(self, size: int) -> np.ndarray:
+        """The hash of every run of ``size`` bytes."""
+        n = max(0, len(self.sums) - size)
+        return mix((self.sums[size:] - self.sums[:n]) * self.back[:n])
 
 
 def _smallest(keys: np.ndarray, size: int) -> np.ndarray:
@@ -61,16 +67,18 @@ def _smallest(keys: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[size - 1 : size - 1 + n])
 
 
-def anchored_blocks(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchored_blocks(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Group the suffixes of texts by anchor.
 
     Returns the joined texts and, for each block of neighbouring suffixes with one anchor: the text's
-    number, the first suffix in the joined texts, the number of suffixes, and the anchor's hash.
+    number, the first suffix in the joined texts, the number of suffixes, and the hashes of the anchor
+    and of the block's bytes, which reach to the end of its last suffix's 400.
     """
-    joined, none = b"".join(texts), np.empty(0, np.int64)
+    joined, none = b"".join(texts), (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
     if len(joined) < MATCH_BYTES:
-        return joined, none, none, none, np.empty(0, np.uint64)
-    hashes = run_hashes(np.frombuffer(joined, np.uint8), ANCHOR_BYTES)
+        return joined, *none
+    text = TextHashes(joined)
+    hashes = text.all(ANCHOR_BYTES)
     place = np.uint64((1 << 28) - 1)
     keys = hashes & ~place | np.arange(len(hashes), dtype=np.uint64)
     anchors = (_smallest(keys, MATCH_BYTES - ANCHOR_BYTES + 1) & place).astype(np.int64)
@@ -78,10 +86,11 @@ def anchored_blocks(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray,
     owner = np.searchsorted(ends, np.arange(len(anchors)), side="right")
     inside = np.flatnonzero(np.arange(len(anchors)) + MATCH_BYTES <= ends[owner])
     if not len(inside):
-        return joined, none, none, none, np.empty(0, np.uint64)
+        return joined, *none
     same = (anchors[inside[1:]] == anchors[inside[:-1]]) & (owner[inside[1:]] == owner[inside[:-1]])
     first = np.flatnonzero(np.concatenate([[True], ~same]))
-    return joined, owner[inside[first]], inside[first], np.diff(np.append(first, len(inside))), hashes[anchors[inside[first]]]
+    start, n = inside[first], np.diff(np.append(first, len(inside)))
+    return joined, owner[start], start, n, hashes[anchors[start]], text.at(start, n + MATCH_BYTES - 1)
 
 
 class SuffixArrays:
@@ -122,28 +131,32 @@ def _row_key(doc: int | None, text: bytes) -> int:
 def _anchors(docs: DataFrame) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, limit=TEXT_SLICE):
-            yield pa.record_batch([pa.array(anchored_blocks(utf8(batch))[4].view(np.int64))], ["anchor"])
+            anchor, block = anchored_blocks(utf8(batch))[4:]
+            yield pa.record_batch([pa.array(anchor.view(np.int64)), pa.array(block.view(np.int64))], ["anchor", "block"])
 
-    return docs.select("text").mapInArrow(scan, "anchor long")
+    return docs.select("text").mapInArrow(scan, "anchor long, block long")
 
 
-def _blocks(docs: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """Blocks of suffixes with a repeated anchor. A task gives the bytes of equal blocks once."""
+def _blocks(docs: DataFrame, repeated: np.ndarray, varied: np.ndarray) -> DataFrame:
+    """Blocks of suffixes with a repeated anchor.
+
+    Where an anchor has different blocks, they come with their bytes, equal ones once for each task.
+    """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         sent: set[int] = set()
         for batch in sliced(batches, limit=TEXT_SLICE):
             texts = utf8(batch)
             keys = [_row_key(d, t) for d, t in zip(batch.column("doc_id").to_pylist(), texts, strict=True)]
-            joined, owner, first, n, anchor = anchored_blocks(texts)
+            joined, owner, first, n, anchor, block = anchored_blocks(texts)
             starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
             chosen = np.flatnonzero(passes(repeated, anchor))
-            columns = (owner[chosen], first[chosen], n[chosen], anchor[chosen].view(np.int64), (first - starts[owner])[chosen])
-            for text, at, size, own, place in zip(*(c.tolist() for c in columns), strict=True):
-                block = joined[at : at + size - 1 + MATCH_BYTES]
-                name = xxhash.xxh3_64_intdigest(block) - (1 << 63)
-                yield keys[text], place, size, own, name, None if name in sent else block
-                sent.add(name)
+            columns = (owner, first, n, anchor.view(np.int64), block.view(np.int64), first - starts[owner], passes(varied, anchor))
+            for text, at, size, own, name, place, differs in zip(*(c[chosen].tolist() for c in columns), strict=True):
+                new = differs and name not in sent
+                yield keys[text], place, size, own, name, joined[at : at + size - 1 + MATCH_BYTES] if new else None
+                if new:
+                    sent.add(name)
 
     number = pa.int64()
     fields = {"row": number, "place": number, "n": number, "anchor": number, "block": number, "bytes": pa.binary()}
@@ -160,7 +173,7 @@ def _matches(blocks: DataFrame) -> DataFrame:
                 if name not in names:
                     names[name] = None
                     sizes.append(len(block) - MATCH_BYTES + 1)
-                    waiting.append(run_hashes(np.frombuffer(block, np.uint8), MATCH_BYTES))
+                    waiting.append(TextHashes(block).all(MATCH_BYTES))
                     held += sizes[-1]
                     if held >= LEVEL_SUFFIXES:
                         arrays.add(np.concatenate(waiting))
@@ -190,8 +203,9 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     under 400 bytes stay whole. Repeated rows count as separate documents, so a repeated long text is
     removed everywhere. Other columns are ignored.
     """
-    anchors = _anchors(docs).groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = materialize(_blocks(docs, hash_filter(anchors, "anchor")), "blocks")
+    anchors = _anchors(docs).groupBy("anchor").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
+    anchors = materialize(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied")), "anchors")
+    blocks = materialize(_blocks(docs, hash_filter(anchors, "anchor"), hash_filter(anchors.where("varied"), "anchor")), "blocks")
     found = _matches(blocks.where("bytes IS NOT NULL").select("anchor", "block", "bytes").repartition("anchor").select("block", "bytes"))
     found = found.groupBy("block").agg(F.first(F.arrays_zip("first", "last")).alias("runs"))
     copied = blocks.groupBy("block").agg(F.count("*").alias("copies"), F.max("n").alias("n")).where("copies > 1")
