@@ -8,9 +8,9 @@ short lists; the long ones are never read, but probed by binary search in the pa
 Lengths of lists come from a table of counts of fixed size. Any order of the lists gives right
 results; counts only make the short lists short.
 
-Equal sets are one row from the start. In a large group of near copies, members are first compared
-with one member of each list, which joins most of them; then only pairs whose groups still differ
-are compared, so a group does not cost all its pairs.
+Equal sets are one row from the start. In a large group of near copies, each member is first compared
+with one other, the same for most, which joins most of them; then only pairs whose groups still
+differ are compared, so a group does not cost all its pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistar.llm.batches import WordHashes, sliced, utf8, windows
+from epistar.llm.filters import hash_filter, passes
 from epistar.operators.graph import connected_components
 from epistar.workspace import materialize, read_table
 
@@ -32,7 +33,8 @@ SHINGLE_WORDS = 5
 SHARE, WHOLE = 4, 5
 COUNTERS = 1 << 20
 CHUNK = 1 << 14
-FILTER_SLOTS = 1 << 23
+#: In lists up to this long, pairs are looked at to see which sets have partners.
+SMALL_LIST = 64
 #: Rounds in which lists are compared with one member, before all remaining pairs.
 LEADER_ROUNDS = 2
 
@@ -116,23 +118,42 @@ def _possible(a: str, b: str) -> Column:
     return (WHOLE * F.least(n, m) >= SHARE * F.greatest(n, m)) & (F.least(n - F.col(f"{a}.rank"), m - F.col(f"{b}.rank")) >= _needed(n, m))
 
 
+def _met_entries(entries: DataFrame) -> DataFrame:
+    """The entries of lists with two different sets or more, once for each set."""
+    met = hash_filter(entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1"), "shingle")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(met, batch.column("shingle").to_numpy().view(np.uint64))))
+
+    entries = materialize(entries.mapInArrow(keep, entries.schema).dropDuplicates(["shingle", "set_id"]), "entries")
+    lists = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1")
+    return materialize(entries.join(lists, "shingle").withColumn("cluster", F.col("set_id")), "entries")
+
+
+def _with_partners(entries: DataFrame) -> DataFrame:
+    """Ids of all sets that may have a partner. Pairs are looked at in small lists only; long lists count whole."""
+    pairs = _pairs(*[entries.where(F.col("k") <= SMALL_LIST)] * 2)
+    return pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).union(entries.where(F.col("k") > SMALL_LIST).select("set_id")).distinct()
+
+
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id and shingles of the wanted sets; a filter of fixed size spares the shuffle most others."""
-    slots = wanted.select(F.pmod("set_id", F.lit(FILTER_SLOTS)).cast("int").alias("slot")).distinct().toPandas()["slot"]
-    bits = np.zeros(FILTER_SLOTS, bool)
-    bits[slots.to_numpy(np.int64)] = True
-    packed = np.packbits(bits)
+    """set_id and shingles of the wanted sets; a filter of fixed size spares the shuffle most others.
+
+    The upper half of each hash is enough to tell the shingles of two sets apart.
+    """
+    marked = hash_filter(wanted, "set_id")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, done, marked = WordHashes(), set(), np.unpackbits(packed)
+        hashes, done = WordHashes(), set()
         for batch in sliced(batches):
+            sets = [shingle_set(text, hashes) for text in utf8(batch)]
+            ids = np.array([_set_id(s) for s in sets], np.int64)
             rows = []
-            for text in utf8(batch):
-                shingles = shingle_set(text, hashes)
-                own = _set_id(shingles)
-                if marked[own % FILTER_SLOTS] and own not in done:
-                    done.add(own)
-                    rows.append((own, shingles.tobytes()))
+            for i in np.flatnonzero(passes(marked, ids.view(np.uint64))).tolist():
+                if ids[i] not in done:
+                    done.add(ids[i])
+                    rows.append((ids[i], (sets[i] >> np.uint64(32)).astype(np.uint32).tobytes()))
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64(), pa.binary()], strict=True)], ["set_id", "shingles"])
 
@@ -147,7 +168,7 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in sliced(batches, "one"):
             similar = []
             for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                small, large = sorted((np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)), key=len)
+                small, large = sorted((np.frombuffer(one, np.uint32), np.frombuffer(other, np.uint32)), key=len)
                 shared = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
                 similar.append(WHOLE * shared >= SHARE * (len(small) + len(large) - shared))
             yield batch.select(["src", "dst"]).filter(pa.array(similar))
@@ -157,11 +178,17 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "src").join(other, "dst").select("src", "dst", "one", "other").mapInArrow(probe, "src long, dst long")
 
 
-def _pairs(entries: DataFrame, some: DataFrame) -> DataFrame:
-    """Distinct possible pairs of different groups between ``some`` entries and all entries of their lists."""
+def _pairs(entries: DataFrame, some: DataFrame, order: Column | None = None) -> DataFrame:
+    """Distinct possible pairs of different groups between ``some`` entries and all entries of their lists.
+
+    With ``order``, a set gets one partner only: the first among ``some`` by that order.
+    """
     a, b = F.col("a.set_id"), F.col("b.set_id")
     met = some.alias("a").join(entries.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
     met = met.where((F.col("a.cluster") != F.col("b.cluster")) & _possible("a", "b"))
+    if order is not None:
+        met = met.groupBy(b.alias("dst")).agg(F.min(F.struct(order.alias("order"), a.alias("src"))).alias("first"))
+        a, b = F.col("first.src"), F.col("dst")
     return met.select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
 
 
@@ -183,20 +210,20 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     scanned = materialize(_sets(docs), "sets")
     members = scanned.where("set_id IS NOT NULL").select("doc_id", "n_shingles", "set_id")
     entries = materialize(_short_lists(docs, _list_lengths(scanned)), "entries")
-    met = entries.groupBy("shingle").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
-    entries = materialize(entries.join(met.select("shingle"), "shingle", "left_semi").dropDuplicates(["shingle", "set_id"]).withColumn("cluster", F.col("set_id")), "entries")
-    sets = materialize(_whole_sets(docs, entries.select("set_id").distinct()), "whole-sets")
+    entries = _met_entries(entries)
+    sets = materialize(_whole_sets(docs, materialize(_with_partners(entries), "with-partners")), "whole-sets")
 
     links = None
     for turn in range(LEADER_ROUNDS + 1):
+        order = None
         if turn < LEADER_ROUNDS:
             first = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "n", "rank", "cluster")).alias("first")
-            some = entries.groupBy("shingle").agg(first).select("shingle", "first.*")
+            some, order = entries.groupBy("shingle").agg(first).select("shingle", "first.*"), F.xxhash64("a.set_id", F.lit(turn))
         else:  # everything outside a list's main group, with everything else
             size = entries.groupBy("shingle", "cluster").agg(F.count("*").alias("size"))
             main = size.groupBy("shingle").agg(F.max(F.struct("size", "cluster")).alias("main")).select("shingle", F.col("main.cluster").alias("main"))
             some = entries.join(main, "shingle").where("cluster <> main")
-        found = materialize(_linked(_pairs(entries, some), sets), "links")
+        found = materialize(_linked(materialize(_pairs(entries, some, order), "pairs"), sets), "links")
         links = found if links is None else links.unionByName(found)
         if turn < LEADER_ROUNDS:
             entries = _clusters(entries, links)
