@@ -1,6 +1,6 @@
 """Find documents that quote benchmark items, changed words included.
 
-Fixed masks over ten words each ignore some positions, so a quotation with replaced words still
+Fixed masks over four to seven words ignore some positions, so a quotation with replaced words still
 shares a hash with its item. Hashes of documents and items are joined; every hit is then checked
 by comparing the words around it, place by place.
 """
@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from epistar.llm.batches import WordHashes, mix, sliced, utf8
 from epistar.workspace import materialize, read_table
 
-#: Positions with 1 are compared. Any two masks share few places, so one substitution spares most.
-MASKS = ("1110100110", "1011001011", "1100111001", "1001010111")
-SPAN = len(MASKS[0])
+#: Positions with 1 are compared. However the replaced words lie, a run with ten equal words and at
+#: most a third replaced fits one of these masks somewhere.
+MASKS = ("1111", "10111", "11011", "1100101")
+SPAN = max(map(len, MASKS))
 #: Words compared on either side of a hit.
 REACH = 40
 #: The filter's size: documents send only hashes whose two bits are set.
@@ -39,11 +40,11 @@ class ComparedWords(WordHashes):
         return value
 
 
-def _seeds(words: np.ndarray, mask: int) -> np.ndarray:
-    """The hashes of one mask at every position with a full span."""
-    n = max(0, len(words) - SPAN + 1)
-    out = np.full(n, mask, np.uint64)
-    for i in (i for i, bit in enumerate(MASKS[mask]) if bit == "1"):
+def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
+    """The hashes of one mask at every position where it fits."""
+    n = max(0, len(words) - len(mask) + 1)
+    out = np.full(n, int(mask, 2), np.uint64)
+    for i in (i for i, bit in enumerate(mask) if bit == "1"):
         out = out * np.uint64(0x9E3779B97F4A7C15) + words[i : i + n]
     return mix(out)
 
@@ -62,8 +63,8 @@ def _item_seeds(items: DataFrame) -> DataFrame:
             rows = []
             for item, text in zip(batch.column("item_id").to_pylist(), utf8(batch), strict=True):
                 words = hashes.of(text.split())
-                seeds = [_seeds(words, m) for m in range(len(MASKS))]
-                places = np.tile(np.arange(len(seeds[0])), len(MASKS))
+                seeds = [_seeds(words, mask) for mask in MASKS]
+                places = np.concatenate([np.arange(len(s)) for s in seeds])
                 rows.append((item, words.view(np.int64), np.concatenate(seeds).view(np.int64), places))
             arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())], strict=True)]
             yield pa.record_batch(arrays, ["item_id", "item_words", "seeds", "places"])
@@ -92,7 +93,7 @@ def _regions(docs: DataFrame, packed: np.ndarray) -> DataFrame:
             for doc, text in zip(batch.column("doc_id").to_pylist(), utf8(batch), strict=True):
                 words = hashes.of(text.split())
                 hits = []
-                for mask in range(len(MASKS)):
+                for mask in MASKS:
                     seeds = _seeds(words, mask)
                     first, second = _slots(seeds)
                     at = np.flatnonzero(bits[first])
@@ -114,18 +115,22 @@ def _regions(docs: DataFrame, packed: np.ndarray) -> DataFrame:
 
 
 def quoted_run(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """The best common run when the item begins ``shift`` words into ``words``.
+    """The common run with the most equal words when the item begins ``shift`` words into ``words``.
 
-    A match counts 1 and a replaced word -2, so a run keeps at least two thirds of its words.
-    Returns the run's first word, its length and its matches.
+    A match counts 1 and a replaced word -2; a run whose sum is not negative keeps at least two
+    thirds of its words. Returns the run's first word, its length and its matches.
     """
     begin, end = max(0, shift), min(len(words), shift + len(item))
     same = words[begin:end] == item[begin - shift : end - shift]
     sums = np.concatenate([[0], np.cumsum(np.where(same, 1, -2))])
-    gain = sums - np.minimum.accumulate(sums)
-    last = int(np.argmax(gain))
-    first = int(np.argmin(sums[: last + 1]))
-    return begin + first, last - first, int(same[first:last].sum())
+    equal = np.concatenate([[0], np.cumsum(same)])
+    # For every end, the earliest start that leaves the sum at zero or more.
+    starts = np.searchsorted(-np.minimum.accumulate(sums), -sums)
+    last = int(np.argmax(equal - equal[starts]))
+    matches = int(equal[last] - equal[starts[last]])
+    # Replaced words before the first match are not part of the run.
+    first = min(last, int(np.searchsorted(equal, equal[starts[last]], side="right")) - 1)
+    return begin + first, last - first, matches
 
 
 def find_quotations(docs: DataFrame, items: DataFrame, min_words: int = 10) -> DataFrame:
