@@ -24,6 +24,8 @@ from epistar.workspace import materialize, read_table
 #: most a third replaced fits one of these masks somewhere.
 MASKS = ("1111", "10111", "11011", "1100101")
 SPAN = max(map(len, MASKS))
+#: Items with fewer words than this fit no mask and are looked up whole.
+LEAST = min(map(len, MASKS))
 #: Words compared on either side of a hit.
 REACH = 40
 #: The filter's size: documents send only hashes whose two bits are set.
@@ -54,6 +56,11 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (seeds & low).astype(np.int64), ((seeds >> np.uint64(32)) & low).astype(np.int64)
 
 
+def _whole(n_words: int) -> str:
+    """The mask of an item that is too short for the others."""
+    return "1" * n_words
+
+
 def _item_seeds(items: DataFrame) -> DataFrame:
     """Per item: its word hashes and all its seeds with their positions."""
 
@@ -63,7 +70,7 @@ def _item_seeds(items: DataFrame) -> DataFrame:
             rows = []
             for item, text in zip(batch.column("item_id").to_pylist(), utf8(batch), strict=True):
                 words = hashes.of(text.split())
-                seeds = [_seeds(words, mask) for mask in MASKS]
+                seeds = [_seeds(words, mask) for mask in (MASKS if len(words) >= LEAST or not len(words) else [_whole(len(words))])]
                 places = np.concatenate([np.arange(len(s)) for s in seeds])
                 rows.append((item, words.view(np.int64), np.concatenate(seeds).view(np.int64), places))
             arrays = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32())], strict=True)]
@@ -82,8 +89,11 @@ def _filter(items: DataFrame) -> np.ndarray:
     return np.packbits(bits)
 
 
-def _regions(docs: DataFrame, packed: np.ndarray) -> DataFrame:
-    """Per stretch of text with likely hits: the words around them and the seeds with positions."""
+def _regions(docs: DataFrame, packed: np.ndarray, short: list[int]) -> DataFrame:
+    """Per stretch of text with likely hits: the words around them and the seeds with positions.
+
+    ``short`` has the lengths of the items that are looked up whole; their first place in a text is enough.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, bits = ComparedWords(), np.unpackbits(packed).view(bool)
@@ -93,11 +103,13 @@ def _regions(docs: DataFrame, packed: np.ndarray) -> DataFrame:
             for doc, text in zip(batch.column("doc_id").to_pylist(), utf8(batch), strict=True):
                 words = hashes.of(text.split())
                 hits = []
-                for mask in MASKS:
+                for mask in (*MASKS, *map(_whole, short)):
                     seeds = _seeds(words, mask)
                     first, second = _slots(seeds)
                     at = np.flatnonzero(bits[first])
                     at = at[bits[second[at]]]
+                    if len(mask) < LEAST:
+                        at = at[np.unique(seeds[at], return_index=True)[1]]
                     hits.append((at, seeds[at]))
                 places = np.concatenate([h[0] for h in hits])
                 if len(places):
@@ -137,12 +149,15 @@ def find_quotations(docs: DataFrame, items: DataFrame, min_words: int = 10) -> D
     """Return each document and item that share a run of at least ``min_words`` equal words.
 
     Columns: doc_id, item_id, and the longest run's first word, length and equal words. Up to a third
-    of a run's words may be replaced. Words are compared without case and outer punctuation. Null,
-    empty and short texts (under ten words) on either side have no quotations. Repeated documents
-    and items give one row. Runs are judged within 40 words of the hits.
+    of a run's words may be replaced. An item with fewer than ``min_words`` words is found where it
+    stands whole and unchanged, be it a single word. Words are compared without case and outer
+    punctuation. Null and empty texts on either side have no quotations. Repeated documents and items
+    give one row. Runs are judged within 40 words of the hits.
     """
     items = materialize(_item_seeds(items), "items")
-    regions = materialize(_regions(docs, _filter(items)), "regions")
+    n_words = F.size("item_words")
+    short = [n for (n,) in items.where(n_words.between(1, LEAST - 1)).select(n_words).distinct().collect()]
+    regions = materialize(_regions(docs, _filter(items), short), "regions")
     seeds = items.select("item_id", F.explode(F.arrays_zip("seeds", "places")).alias("s")).select("item_id", "s.seeds", F.col("s.places").alias("in_item")).distinct()
     hits = regions.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("s"), "start").select("region", "s.seeds", (F.col("s.places") - F.col("start")).alias("at"))
     aligned = hits.join(seeds, "seeds").select("region", "item_id", (F.col("at") - F.col("in_item")).alias("shift")).distinct()
@@ -153,7 +168,7 @@ def find_quotations(docs: DataFrame, items: DataFrame, min_words: int = 10) -> D
             rows = []
             for r in batch.to_pylist():
                 first, length, equal = quoted_run(np.array(r["words"], np.int64), np.array(r["item_words"], np.int64), r["shift"])
-                if equal >= min_words:
+                if equal >= min(min_words, len(r["item_words"])):
                     rows.append((r["doc_id"], r["item_id"], r["start"] + first, length, equal))
             if rows:
                 yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], ["doc_id", "item_id", "first_word", "n_words", "n_equal"])
