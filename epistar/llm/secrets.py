@@ -2,8 +2,10 @@
 
 A vocabulary learned from ordinary text covers a word with few tokens, but needs about one token
 for every one or two characters of a random key. Strings with few characters per token are
-reported, unless they are digests of a usual length or identifiers such as UUIDs. Patterns with a
-known form (assignments, access keys, long hexadecimal strings) are always reported.
+reported, unless they are digests of a usual length or identifiers such as UUIDs. Strings without a
+digit must have a capital right after a small letter: long words and headings in a single case can
+tokenize as badly as random letters, so random strings of that kind are not reported. Patterns with
+a known form (assignments, access keys, long hexadecimal strings) are always reported.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ KINDS = ("assign", "access", "hex", "random")
 
 #: The split pattern that belongs to the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What random strings have and words lack: letters with digits, or capitals inside.
+MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]|[a-z][A-Z]")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 #: Digests (MD5, SHA-1, SHA-2) and UUIDs name content or records; they open nothing.
 KNOWN = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})=*")
@@ -47,7 +51,7 @@ def secret_finder(tokenizer_dir: str, max_chars_per_token: float = 2.0) -> Calla
     encoding = byte_vocabulary(tokenizer_dir)
 
     def is_random(word: str) -> bool:
-        if KNOWN.fullmatch(word) or not re.search("[0-9]", word) or not re.search("[A-Za-z]", word):
+        if KNOWN.fullmatch(word) or not MIXED.search(word):
             return False
         return len(word) < max_chars_per_token * len(encoding.encode_ordinary(word))
 
