@@ -23,6 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistar.functions.text import row_fingerprint
 from epistar.llm.batches import WordHashes, sliced, utf8, windows
 from epistar.llm.filters import hash_filter, passes
 from epistar.operators.graph import connected_components
@@ -53,23 +54,24 @@ def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
     return (hashes % np.uint64(slots)).astype(np.int64)
 
 
-def _sets(docs: DataFrame) -> DataFrame:
-    """Per document: size and id of its set. Besides, rows without a document that count shingles by slot."""
+def _sets(docs: DataFrame, row: Column | None = None) -> DataFrame:
+    """Per document: size and id of its set, and ``row``. Besides, rows without a document that count shingles by slot."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, counts = WordHashes(), np.zeros(COUNTERS, np.uint32)
-        names = ["doc_id", "n_shingles", "set_id", "chunk", "counts"]
+        names = ["doc_id", "row", "n_shingles", "set_id", "chunk", "counts"]
         for batch in sliced(batches):
             sets = [shingle_set(text, hashes) for text in utf8(batch)]
             np.add(counts, np.bincount(_slot(np.concatenate(sets), COUNTERS), minlength=COUNTERS).astype(np.uint32), out=counts)
             none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
-            yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64()), *none], names)
+            yield pa.record_batch([batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64()), *none], names)
         chunks = [(c, counts[c * CHUNK : (c + 1) * CHUNK]) for c in range(COUNTERS // CHUNK)]
         chunks = [(c, x.tobytes()) for c, x in chunks if x.any()]
-        none = [pa.nulls(len(chunks), pa.int64())] * 3
+        none = [pa.nulls(len(chunks), kind) for kind in (pa.int64(), pa.string(), pa.int64(), pa.int64())]
         yield pa.record_batch([*none, pa.array([c for c, _ in chunks], pa.int32()), pa.array([x for _, x in chunks], pa.binary())], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, "doc_id long, n_shingles long, set_id long, chunk int, counts binary")
+    row = F.lit(None).cast("string") if row is None else row
+    return docs.select(F.col("doc_id").cast("long"), "text", row.alias("row")).mapInArrow(scan, "doc_id long, row string, n_shingles long, set_id long, chunk int, counts binary")
 
 
 def _list_lengths(sets: DataFrame) -> np.ndarray:
@@ -200,15 +202,8 @@ def _clusters(entries: DataFrame, links: DataFrame) -> DataFrame:
     return materialize(grouped.join(open_lists.select("shingle"), "shingle", "left_semi"), "entries")
 
 
-def group_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Return doc_id, n_shingles and component_id: the smallest doc_id that links lead to.
-
-    Words are compared without the case of A-Z. Texts of one to four words are one shingle. Null and
-    empty texts have none and are linked with nothing. Every row of a repeated doc_id is returned;
-    equal texts are always linked. An empty table gives an empty one.
-    """
-    scanned = materialize(_sets(docs), "sets")
-    members = scanned.where("set_id IS NOT NULL").select("doc_id", "n_shingles", "set_id")
+def _groups(docs: DataFrame, scanned: DataFrame) -> DataFrame:
+    """set_id and cluster of all sets that are linked with another."""
     entries = materialize(_short_lists(docs, _list_lengths(scanned)), "entries")
     entries = _met_entries(entries)
     sets = materialize(_whole_sets(docs, materialize(_with_partners(entries), "with-partners")), "whole-sets")
@@ -229,23 +224,57 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
             entries = _clusters(entries, links)
             if entries.isEmpty():
                 break
-    groups = connected_components(links).select(F.col("node").alias("set_id"), "cluster")
-    named = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first_doc"))
-    named = named.join(groups, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
-    smallest = named.groupBy("cluster").agg(F.min("first_doc").alias("component"))
+    return connected_components(links).select(F.col("node").alias("set_id"), "cluster")
+
+
+def _first_of_sets(members: DataFrame, groups: DataFrame, first: Column) -> DataFrame:
+    """Per set with words: its cluster and the least ``first`` among its documents."""
+    named = members.where("n_shingles > 0").groupBy("set_id").agg(F.min(first).alias("first"))
+    return named.join(groups, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
+
+
+def group_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Return doc_id, n_shingles and component_id: the smallest doc_id that links lead to.
+
+    Words are compared without the case of A-Z. Texts of one to four words are one shingle. Null and
+    empty texts have none and are linked with nothing. Every row of a repeated doc_id is returned;
+    equal texts are always linked. An empty table gives an empty one.
+    """
+    scanned = materialize(_sets(docs), "sets")
+    members = scanned.where("set_id IS NOT NULL").select("doc_id", "n_shingles", "set_id")
+    named = _first_of_sets(members, _groups(docs, scanned), F.col("doc_id"))
+    smallest = named.groupBy("cluster").agg(F.min("first").alias("component"))
     named = named.join(smallest, "cluster").select("set_id", "component")
     own = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     return members.join(named, "set_id", "left").select("doc_id", "n_shingles", own.alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
-    """Keep one document of every group of near duplicates: the one with the smallest doc_id.
+    """Keep one row of every group of near duplicates: the one with the smallest doc_id.
 
-    Documents without words stay. Of rows that repeat a doc_id within its group, one stays.
+    A row without a doc_id stays if no other row of its group has one. Among rows that share the
+    smallest doc_id, a digest of the whole row decides. Rows without words stay; of rows that are
+    equal in every column, one stays.
     """
-    groups = group_near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].cast("long") == kept["doc_id"], "left_semi")
+    digest = row_fingerprint(docs.columns)
+    scanned = materialize(_sets(docs, digest), "sets")
+    members = scanned.where("set_id IS NOT NULL")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    first = _first_of_sets(members, _groups(docs, scanned), order).groupBy("cluster").agg(F.min("first").alias("first"))
+    kept = first.select(F.col("first.row").alias("_row")).union(members.where("n_shingles = 0").select("row"))
+
+    def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Equal rows leave a task once, so that many of them do not meet in one."""
+        seen: set[str] = set()
+        for batch in batches:
+            new = []
+            for row in batch.column("_row").to_pylist():
+                new.append(row not in seen)
+                seen.add(row)
+            yield batch.filter(pa.array(new, pa.bool_()))
+
+    rows = docs.withColumn("_row", digest)
+    return rows.mapInArrow(once, rows.schema).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,8 @@ from epistar.llm.near_duplicates import group_near_duplicates, keep_one_of_each
 from epistar.llm.quality import clean_documents, measure_quality
 from epistar.llm.substrings import SuffixArrays, remove_repeated_passages
 
+from .conftest import made_up_text
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -65,6 +67,18 @@ def test_one_of_each_group_stays(odd_docs, odd_texts):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, g) in groups.items() if i == g}
 
 
+def test_one_row_stays_of_repeated_and_missing_ids(spark):
+    # Rows made up for this test.
+    a, b, c, d = (made_up_text(i, 60) for i in range(30, 34))
+    rows = [(1, a, "x"), (1, a, "x"), (1, a, "y"), (1, a + " more", "x"), (None, a, "x")]
+    rows += [(None, b, "x"), (None, b, "x"), (None, b, "y"), (None, c, "x"), (2, d, "x"), (None, d, "x"), (1, d, "x")]
+    rows += [(None, None, "x"), (2, "", "x")]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(4)).collect()
+    assert all(tuple(r) in rows for r in kept)
+    found = sorted((r.doc_id or 0, (r.text or "").removesuffix(" more")) for r in kept)
+    assert found == sorted([(1, a), (0, b), (0, c), (1, d), (0, ""), (2, "")])
+
+
 def test_quality_measures_equal_brute_force(odd_docs, odd_texts, no_docs):
     for r in measure_quality(odd_docs).collect():
         text = odd_texts[r.doc_id] or ""
