@@ -17,17 +17,19 @@ SYMBOLS = r"[#*$%&|<>]"
 MAX_SYMBOL_SHARE = 0.1
 #: Marks of decoration: symbols of code and tables, and runs of exclamation or question marks.
 DECORATION = r"[#*$%&|<>{}=~^\\]|[!?]{2,}"
-#: Navigation: at least four separators, as in "Home | News | About | Help | Login".
+#: Navigation: at least four separators, as in "Home | News | About | Help | Login", and one for every 40 characters.
 NAVIGATION = r"[|»›•·]"
 MIN_SEPARATORS = 4
+MIN_SEPARATOR_SHARE = 1 / 40
 #: A word said again at once, as in "the the the"; a line fails if that is a quarter of it.
 STUTTER = r"(?<!\S)(\S+)(?: \1(?!\S))+"
 MAX_STUTTER_SHARE = 0.25
-#: Notices that pages and files repeat whatever their content is.
+#: Notices that pages and files repeat whatever their content is; a line fails if such phrases are a tenth of it.
 BOILERPLATE = (
     r"(?i)\b(all rights reserved|licensed under|terms (of|and) (use|service|conditions)|privacy policy|cookie (policy|settings)"
     r"|(accept|uses?) cookies|copyright (\(c\)|©|[0-9]{4})|subscribe to our newsletter|click here|sign (in|up) to)\b"
 )
+MIN_BOILERPLATE_SHARE = 0.1
 MIN_KEPT_SHARE = 0.5
 
 #: Sorted (hash, place) pairs whose hash occurs again, as places in order; then the words they cover.
@@ -44,11 +46,13 @@ REPEATED_WORDS = """
 def line_fails(line: Column) -> Column:
     """Whether a line is decoration, stuttering, navigation or boilerplate rather than prose."""
     decoration = F.length(line) - F.length(F.regexp_replace(line, DECORATION, ""))
+    separators = F.regexp_count(line, F.lit(NAVIGATION))
+    boilerplate = F.length(line) - F.length(F.regexp_replace(line, BOILERPLATE, ""))
     return (
         (decoration > MAX_SYMBOL_SHARE * F.length(line))
         | (F.length(line) - F.length(F.regexp_replace(line, STUTTER, "$1")) > MAX_STUTTER_SHARE * F.length(line))
-        | (F.regexp_count(line, F.lit(NAVIGATION)) >= MIN_SEPARATORS)
-        | line.rlike(BOILERPLATE)
+        | ((separators >= MIN_SEPARATORS) & (separators >= MIN_SEPARATOR_SHARE * F.length(line)))
+        | ((boilerplate > 0) & (boilerplate >= MIN_BOILERPLATE_SHARE * F.length(line)))
     )
 
 

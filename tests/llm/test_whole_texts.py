@@ -101,3 +101,11 @@ def test_failed_lines_go_and_prose_stays(spark):
         "doc_id long, text string",
     )
     assert {r.doc_id: r.text for r in clean_documents(docs).collect()} == {0: prose, 1: prose}
+
+
+def test_long_lines_may_mention_a_notice_or_hold_separators(spark):
+    # Texts made up for this test.
+    parts = [made_up_text(i, 60) for i in range(40, 46)]
+    texts = [" The privacy policy says more. ".join(parts[:2]), " · ".join(parts), f"{parts[0]}\nRead our privacy policy or click here."]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in clean_documents(docs).collect()} == {0: texts[0], 1: texts[1], 2: parts[0]}
