@@ -114,23 +114,19 @@ def license_spans(texts: DataFrame) -> DataFrame:
     is_short = F.col("place") < F.col("n")
     place = F.when(is_short, F.col("place")).otherwise(F.col("place") - F.col("n"))
     hits = hits.where((F.col("is_name") == is_short) & (F.slice("words", place + 1, F.col("run")) == F.col("license_words")))
-    about = ["key", "license", "label", "is_name", "is_base", "length"]
+    about = ["key", "license", "label", "is_name", "is_base", "length", "run"]
     votes = hits.groupBy(*about, (place - F.col("license_place")).alias("diagonal")).agg(F.collect_set("license_place").alias("places"))
 
-    names = votes.where(F.col("is_name") & (F.size("places") == F.col("length") - (NAME_RUN - 1)))
-    names = names.select("key", "label", "is_name", "is_base", F.col("diagonal").alias("start"), F.lit(1.0).alias("share"))
-
     by_diagonal = Window.partitionBy("key", "license").orderBy("diagonal")
-    begins = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > MAX_SHIFT, F.lit(True))
-    merged = votes.where(~F.col("is_name")).withColumn("begins", begins.cast("int"))
-    merged = merged.withColumn("span", F.sum("begins").over(by_diagonal)).groupBy(*about, "span")
-    merged = merged.agg(
+    begins = F.col("is_name") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > MAX_SHIFT, F.lit(True))
+    spans = votes.withColumn("begins", begins.cast("int")).withColumn("span", F.sum("begins").over(by_diagonal))
+    spans = spans.groupBy(*about, "span").agg(
         F.min(F.col("diagonal") + F.array_min("places")).alias("start"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("places")))).alias("places"),
     )
-    covered = F.expr(f"aggregate(zip_with(places, slice(places, 2, size(places)), (a, b) -> least({NOTICE_RUN}, b - a)), 0, (n, k) -> n + coalesce(k, {NOTICE_RUN}))")
-    notices = merged.select("key", "label", "is_name", "is_base", "start", (covered / F.col("length")).alias("share")).where(F.col("share") >= MIN_SHARE)
-    return names.union(notices)
+    covered = F.expr("aggregate(zip_with(places, slice(places, 2, size(places)), (a, b) -> least(run, b - a)), 0, (n, k) -> n + coalesce(k, run))")
+    found = spans.withColumn("share", covered / F.col("length"))
+    return found.where(F.col("share") >= F.when(F.col("is_name"), 1).otherwise(MIN_SHARE)).select("key", "label", "is_name", "is_base", "start", "share")
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
