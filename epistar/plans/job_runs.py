@@ -21,6 +21,7 @@ from epistar.plans.jobs import (
     load_state_dim,
     stage_calendar,
     stage_states,
+    write_raw_calendar,
     write_staged_fact,
 )
 from epistar.plans.mart import stage_case_fact_from_sources
@@ -76,14 +77,16 @@ def job_load_state_dim_from_tables(spark: SparkSession, tables: str) -> DataFram
 def job_stage_dates_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The staged calendar with the listed holidays, read back from its file."""
     zones = _zones(spark, "stage_dates", tables)
-    stage_calendar(spark, zones, holidays=read_table(spark, tables, "holidays"))
+    write_raw_calendar(spark, zones, holidays=read_table(spark, tables, "holidays"))
+    stage_calendar(spark, zones)
     return scan_csv_header(spark, zones.staging_calendar, STAGED_CALENDAR_SCHEMA)
 
 
 def job_load_date_dim_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     """The date dimension loaded from the staged calendar."""
     zones = _zones(spark, "load_date_dim", tables)
-    stage_calendar(spark, zones, holidays=read_table(spark, tables, "holidays"))
+    write_raw_calendar(spark, zones, holidays=read_table(spark, tables, "holidays"))
+    stage_calendar(spark, zones)
     load_date_dim(spark, zones)
     return spark.read.parquet(zones.mart_dates)
 

@@ -2,10 +2,11 @@
 
 Zones live under one shared root (see ``epistar.workspace``):
 
-- ``raw``: case reports as gzip Parquet partitioned by announcement date, the state
-  extract as one headerless gzip CSV
+- ``raw``: case reports as gzip Parquet partitioned by announcement date, the dates that an
+  extract copied last, the state extract as one headerless gzip CSV, the calendar as
+  headerless CSV
 - ``staging``: the state list and the calendar as CSV with a header, the staged fact
-- ``mart``: the state dimension, the date dimension and the case fact
+- ``mart``: the state dimension and the rows it rejected, the date dimension and the case fact
 
 Every job overwrites its own output, so a rerun gives identical tables; the incremental
 extract replaces only the partitions of its dates. ``build_mart`` runs the jobs in order
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from epistar.operators.calendar import date_keys, generate_calendar
 from epistar.operators.lookups import select_control_dates
 from epistar.operators.mapping import conform_legacy_reports, map_columns
-from epistar.plans.mart import mart_fact, stage_case_fact, state_dimension
+from epistar.plans.mart import choose_state_members, mart_fact, stage_case_fact, state_dimension
 from epistar.schemas import (
     CALENDAR_END,
     CALENDAR_START,
@@ -36,10 +37,11 @@ from epistar.schemas import (
 )
 from epistar.sinks.files import (
     sink_csv_header,
+    sink_csv_headerless,
     sink_csv_single_gzip,
     sink_parquet_partitioned,
 )
-from epistar.sources.files import scan_csv_gzip, scan_csv_header, scan_parquet_partitioned
+from epistar.sources.files import scan_csv_gzip, scan_csv_header, scan_csv_headerless, scan_parquet_partitioned
 from epistar.workspace import materialize
 
 
@@ -64,6 +66,14 @@ class Zones:
     def raw_states(self) -> str:
         return self.path("raw", "state_extract")
 
+    @property
+    def raw_calendar(self) -> str:
+        return self.path("raw", "calendar")
+
+    @property
+    def run_control(self) -> str:
+        return self.path("raw", "run_control")
+
     @property
     def staging_states(self) -> str:
         return self.path("staging", "states")
@@ -80,6 +90,10 @@ class Zones:
     def mart_states(self) -> str:
         return self.path("mart", "state_dim")
 
+    @property
+    def rejected_states(self) -> str:
+        return self.path("mart", "state_dim_rejected")
+
     @property
     def mart_dates(self) -> str:
         return self.path("mart", "date_dim")
@@ -102,13 +116,58 @@ def extract_cases_incremental(reports: DataFrame, control: DataFrame, zones: Zon
     """
     selected = select_control_dates(reports.select(*REPORT_COLUMNS), control)
     sink_parquet_partitioned(selected, zones.raw_cases, "dateannounced", "partitions")
-    spark = reports.sparkSession
     current = selected.select(F.col("dateannounced").alias("run_date")).distinct()
     gone = control.select("run_date").distinct().join(current, "run_date", "left_anti")
-    stale = select_control_dates(scan_parquet_partitioned(spark, zones.raw_cases), gone)
-    empty = spark.createDataFrame([], REPORT_SCHEMA).drop("dateannounced")
-    for row in stale.select("dateannounced").distinct().collect():  # at most the control dates
-        empty.write.mode("overwrite").parquet(f"{zones.raw_cases}/dateannounced={row['dateannounced']}")
+    stale = select_control_dates(scan_parquet_partitioned(reports.sparkSession, zones.raw_cases), gone)
+    _empty_dates(stale.select("dateannounced").distinct(), zones)
+
+
+def _empty_dates(dates: DataFrame, zones: Zones) -> None:
+    """Replace the raw reports of the given dates (one column) by none. There are at most as many as days."""
+    empty = dates.sparkSession.createDataFrame([], REPORT_SCHEMA).drop("dateannounced")
+    for (day,) in dates.collect():
+        empty.write.mode("overwrite").parquet(f"{zones.raw_cases}/dateannounced={day or '__HIVE_DEFAULT_PARTITION__'}")
+
+
+def changed_dates(reports: DataFrame, copied: DataFrame) -> DataFrame:
+    """Dates whose reports differ from their copy, with the number of rows on both sides.
+
+    Each row has two 64-bit digests, and a date the sums of its rows' digests, which do not depend
+    on their order: the copy's are subtracted, so equal rows leave nothing. Rows are summed where
+    they are read, and only one line for each date and task is shuffled.
+    """
+    values = [c for c in REPORT_COLUMNS if c != "dateannounced"]
+    # Hashes skip NULLs, so where they stand is hashed as well.
+    row = [*values, *(F.col(c).isNull() for c in values)]
+
+    def side(df: DataFrame, sign: int) -> DataFrame:
+        digests = [(F.xxhash64(F.lit(seed), *row).cast("decimal(20,0)") * sign).alias(f"digest{seed}") for seed in (1, 2)]
+        return df.select(F.col("dateannounced").alias("run_date"), F.lit(sign).alias("side"), *digests)
+
+    compared = side(reports, 1).unionByName(side(copied, -1)).groupBy("run_date").agg(
+        F.count_if(F.col("side") == 1).alias("source_reports"),
+        F.count_if(F.col("side") == -1).alias("raw_reports"),
+        *(F.sum(f"digest{seed}").alias(f"digest{seed}") for seed in (1, 2)),
+    )
+    return compared.where("source_reports <> raw_reports OR digest1 <> 0 OR digest2 <> 0").drop("digest1", "digest2")
+
+
+def refresh_raw_zone(reports: DataFrame, zones: Zones) -> DataFrame:
+    """Copy the reports of all dates that changed since the last extract, and return these dates.
+
+    The dates become the new run-control table. Their partitions are replaced, and those of dates that
+    the source no longer has are emptied; all others stay untouched. Reports without a date are kept
+    equal too, but not listed. Afterwards source and zone hold the same rows.
+    """
+    spark = reports.sparkSession
+    changed = materialize(changed_dates(reports, scan_parquet_partitioned(spark, zones.raw_cases)), "changed-dates")
+    dates = changed.where("run_date IS NOT NULL")
+    dates.select("run_date").coalesce(1).write.mode("overwrite").parquet(zones.run_control)
+    listed = changed.where("source_reports > 0").select("run_date")
+    fresh = reports.select(*REPORT_COLUMNS).join(listed, F.col("dateannounced").eqNullSafe(F.col("run_date")), "left_semi")
+    sink_parquet_partitioned(fresh, zones.raw_cases, "dateannounced", "partitions")
+    _empty_dates(changed.where("source_reports = 0").select("run_date"), zones)
+    return dates
 
 
 def extract_legacy_reports(legacy: DataFrame, zones: Zones) -> None:
@@ -128,9 +187,14 @@ def stage_states(spark: SparkSession, zones: Zones) -> None:
 
 
 def load_state_dim(spark: SparkSession, zones: Zones) -> None:
-    """Load the state dimension from the staged states; conflicting codes fail the job."""
-    staged = scan_csv_header(spark, zones.staging_states, STATE_TEXT_SCHEMA)
-    state_dimension(staged).write.mode("overwrite").parquet(zones.mart_states)
+    """Load the state dimension from the staged states.
+
+    Where different rows share a code, one becomes the member; the others are written to the
+    table of rejected rows, and the load goes on.
+    """
+    members, rejected = choose_state_members(scan_csv_header(spark, zones.staging_states, STATE_TEXT_SCHEMA))
+    rejected.write.mode("overwrite").parquet(zones.rejected_states)
+    state_dimension(members).write.mode("overwrite").parquet(zones.mart_states)
 
 
 # Source column and type, staged column and type.
@@ -145,16 +209,21 @@ STAGED_CALENDAR_MAPPING = [
 ]
 
 
-def stage_calendar(
+def write_raw_calendar(
     spark: SparkSession,
     zones: Zones,
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
     holidays: DataFrame | None = None,
 ) -> None:
-    """Generate the calendar and stage it as CSV with a header (date_id and year as int)."""
-    calendar = generate_calendar(spark, start, end, holidays)
-    sink_csv_header(map_columns(calendar, STAGED_CALENDAR_MAPPING).coalesce(1), zones.staging_calendar)
+    """Generate the calendar into the raw zone, as a CSV file without a header."""
+    sink_csv_headerless(generate_calendar(spark, start, end, holidays).coalesce(1), zones.raw_calendar)
+
+
+def stage_calendar(spark: SparkSession, zones: Zones) -> None:
+    """Name and type the columns of the raw calendar, taken by position, and stage it with a header."""
+    raw = scan_csv_headerless(spark, zones.raw_calendar, CALENDAR_SCHEMA)
+    sink_csv_header(map_columns(raw, STAGED_CALENDAR_MAPPING).coalesce(1), zones.staging_calendar)
 
 
 def load_date_dim(spark: SparkSession, zones: Zones) -> None:
@@ -209,7 +278,8 @@ def build_mart(
     extract_states(state_list, zones)
     stage_states(spark, zones)
     load_state_dim(spark, zones)
-    stage_calendar(spark, zones, start, end, holidays)
+    write_raw_calendar(spark, zones, start, end, holidays)
+    stage_calendar(spark, zones)
     load_date_dim(spark, zones)
     extract_cases_full(reports, zones)
     stage_fact_from_zones(spark, zones)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from epistar.functions.text import lenient_decimal
 from epistar.operators.keys import assign_surrogate_keys, require_unique
-from epistar.operators.lookups import calendar_keys, select_control_dates
+from epistar.operators.lookups import calendar_keys, lookup_date_key
 from epistar.operators.mapping import conform_legacy_reports
 from epistar.plans.mart import stage_case_fact, state_keys
 from epistar.schemas import CALENDAR_END, CALENDAR_START, REPORT_COLUMNS, STATE_DIM_SCHEMA, STATE_TEXT_COLUMNS
@@ -109,19 +109,16 @@ def upsert_fact_for_dates(
 ) -> DataFrame:
     """The staged fact with the rows of the control dates recomputed from ``reports``.
 
-    Rows whose date_id is the calendar day of a non-NULL run_date are replaced by the
-    staged fact of those dates' reports; all other rows stay. ``dates`` holds
-    (calendar_date, date_id) and ``states`` (state_code, state_id).
+    Facts are replaced by date_id. Dates outside the calendar have none and cannot be told apart, so
+    if a non-NULL run_date lies outside, all facts without a date_id are replaced, from all such
+    reports. All other rows stay. ``dates`` holds (calendar_date, date_id) and ``states``
+    (state_code, state_id).
     """
-    run_days = (
-        control.select(F.col("run_date").alias("calendar_date"))
-        .where(F.col("calendar_date").isNotNull())
-        .distinct()
-        .join(dates, "calendar_date", "inner")
-    )
-    keep = existing.join(F.broadcast(run_days.select("date_id")), "date_id", "left_anti")
-    fresh = stage_case_fact(select_control_dates(reports, run_days, run_col="calendar_date"), dates, states)
-    return keep.unionByName(fresh)
+    run_days = control.select(F.col("run_date").alias("calendar_date")).where("calendar_date IS NOT NULL")
+    run_ids = F.broadcast(run_days.join(dates, "calendar_date", "left").select(F.col("date_id").alias("run_id")).distinct())
+    due = F.col("date_id").eqNullSafe(F.col("run_id"))
+    fresh = lookup_date_key(reports, dates).join(run_ids, due, "left_semi").drop("date_id")
+    return existing.join(run_ids, due, "left_anti").unionByName(stage_case_fact(fresh, dates, states))
 
 
 def upsert_fact_table(

@@ -21,12 +21,14 @@ from epistar.plans.jobs import (
     extract_states,
     load_date_dim,
     load_state_dim,
+    refresh_raw_zone,
     stage_calendar,
     stage_states,
+    write_raw_calendar,
 )
 from epistar.plans.merge import diff_report_sources, merge_report_sources, merge_state_dim, merge_state_dim_from_tables
 from epistar.plans.quality import duplicate_report_audit
-from epistar.schemas import REPORT_COLUMNS, STATE_DIM_SCHEMA, STATE_TEXT_COLUMNS, STATE_TEXT_SCHEMA
+from epistar.schemas import REPORT_COLUMNS, STAGED_CALENDAR_SCHEMA, STATE_DIM_SCHEMA, STATE_TEXT_COLUMNS, STATE_TEXT_SCHEMA
 from epistar.sinks.catalog import ensure_database, sink_catalog_table
 from epistar.sinks.files import sink_csv_header, sink_csv_headerless, sink_csv_single_gzip, sink_parquet_partitioned
 from epistar.sources.catalog import scan_catalog_table
@@ -123,13 +125,65 @@ def test_incremental_extract_is_full_extract_on_control_dates(spark, small_table
     assert after == before
 
 
-def test_state_dimension_rejects_conflicting_codes(spark, odd_tables, scratch_dir):
+def test_state_dimension_sets_conflicting_rows_aside(spark, odd_tables, scratch_dir):
     zones = Zones(scratch_dir)
-    extract_states(read_table(spark, odd_tables, "state_tracker"), zones)
-    stage_states(spark, zones)
+    listed = read_table(spark, odd_tables, "state_tracker")
+    build_mart(spark, read_table(spark, odd_tables, "case_reports"), listed, zones)
+    rows = {tuple(r[c] for c in STATE_TEXT_COLUMNS) for r in listed.collect()}
+    first = {code: min((r for r in rows if r[1] == code), key=lambda r: [(v is not None, v or "") for v in r]) for code in {r[1] for r in rows}}
+    loaded = spark.read.parquet(zones.mart_states).orderBy("state_id").collect()
+    assert [(r["state_id"], r["state_code"]) for r in loaded] == list(enumerate(sorted(first), 1))
+    assert {(r["state_name"], r["state_code"], r["capital"], r["population"]) for r in loaded} == {(*r[:3], r[5]) for r in first.values()}
+    rejected = {tuple(r) for r in spark.read.parquet(zones.rejected_states).collect()}
+    assert rejected == rows - set(first.values()) != set()
     with pytest.raises(DuplicateKeyError):
-        load_state_dim(spark, zones)
-    assert not os.path.exists(zones.mart_states)
+        merge_state_dim(read_table(spark, odd_tables, "state_dim_prev"), listed)
+
+
+def test_staged_calendar_comes_from_the_raw_file(spark, scratch_dir):
+    zones = Zones(scratch_dir)
+    write_raw_calendar(spark, zones)
+    lines = [r[0] for r in spark.read.text(zones.raw_calendar).collect()]
+    assert len(lines) == 699 and lines[0] == "1,2020-01-01,2020,Jan,Wed,false,false"
+    # A holiday and a number that does not fit, made up for this test.
+    lines[:2] = ["1,2020-01-01,2020,Jan,Wed,FALSE,TRUE", "99999999999,2020-01-02,2020,Jan,Thu,FALSE,FALSE"]
+    spark.createDataFrame([(line,) for line in lines], "line string").coalesce(1).write.mode("overwrite").text(zones.raw_calendar)
+    stage_calendar(spark, zones)
+    staged = {r["full_date"]: r for r in scan_csv_header(spark, zones.staging_calendar, STAGED_CALENDAR_SCHEMA).collect()}
+    assert len(staged) == 699 and staged["2020-01-01"]["holiday"] and staged["2020-01-02"]["date_id"] is None
+
+
+def test_appended_reports_join_the_earlier_ones(spark, small_tables, scratch_dir):
+    reports = read_table(spark, small_tables, "case_reports").select(*REPORT_COLUMNS)
+    old, new = reports.where("entry_id % 2 = 0"), reports.where("entry_id % 2 = 1")
+    sink_parquet_partitioned(old, scratch_dir, "dateannounced", "overwrite")
+    sink_parquet_partitioned(new, scratch_dir, "dateannounced", "append")
+    assert _bag(scan_parquet_partitioned(spark, scratch_dir).collect()) == _bag(reports.collect())
+
+
+def test_refresh_copies_changed_dates_only(spark, small_tables, scratch_dir):
+    reports = read_table(spark, small_tables, "case_reports").select(*REPORT_COLUMNS)
+    zones = Zones(scratch_dir)
+    extract_cases_full(reports, zones)
+    days = [r[0] for r in reports.where("dateannounced IS NOT NULL").select("dateannounced").distinct().orderBy("dateannounced").limit(5).collect()]
+    on = F.col("dateannounced")
+    changed = (
+        reports.where((on != days[0]) | on.isNull())
+        .withColumn("notes", F.when(on == days[1], "changed").otherwise(F.col("notes")))
+        .withColumn("gender", F.when(on.isNull(), "?").otherwise(F.col("gender")))
+    )
+    # A value moves to the next column, and one row is repeated.
+    changed = changed.withColumns({"source_2": F.when(on == days[2], F.col("source_1")).otherwise(F.col("source_2")), "source_1": F.when(on != days[2], F.col("source_1"))})
+    changed = changed.union(changed.where(on == days[3]).limit(1))
+    before = {r["dateannounced"]: r["count"] for r in reports.groupBy("dateannounced").count().collect()}
+    untouched = sorted(os.listdir(f"{zones.raw_cases}/dateannounced={days[4]}"))
+    found = {r["run_date"]: (r["source_reports"], r["raw_reports"]) for r in refresh_raw_zone(changed, zones).collect()}
+    assert found.items() >= {days[0]: (0, before[days[0]]), days[1]: (before[days[1]],) * 2, days[3]: (before[days[3]] + 1, before[days[3]])}.items()
+    assert set(found) - {days[2]} == {days[0], days[1], days[3]}
+    assert {r[0] for r in spark.read.parquet(zones.run_control).collect()} == set(found)
+    assert _bag(scan_parquet_partitioned(spark, zones.raw_cases).collect()) == _bag(changed.collect())
+    assert sorted(os.listdir(f"{zones.raw_cases}/dateannounced={days[4]}")) == untouched
+    assert refresh_raw_zone(changed, zones).collect() == []
 
 
 def test_build_mart_rerun_is_identical(spark, small_tables, scratch_dir):
@@ -260,7 +314,8 @@ def test_narrowing_turns_overflow_into_null(spark):
 def test_calendar_jobs_mark_holidays_and_check_the_header(spark, small_tables, scratch_dir):
     zones = Zones(scratch_dir)
     holidays = read_table(spark, small_tables, "holidays")
-    stage_calendar(spark, zones, holidays=holidays)
+    write_raw_calendar(spark, zones, holidays=holidays)
+    stage_calendar(spark, zones)
     load_date_dim(spark, zones)
     days = {r["full_date_time"]: r for r in spark.read.parquet(zones.mart_dates).collect()}
     assert len(days) == 699 and days["2020-01-01"]["date_id"] == 1 and days["2020-01-01"]["day"] == "Wed"
