@@ -1,6 +1,6 @@
 """The who-infected-whom graph: edges, clusters, generations and top sources.
 
-Both iterative algorithms run as a short series of Spark joins and aggregations. The edge
+The iterative algorithms run as a short series of Spark joins and aggregations. The edge
 list is materialized once and each round's result is written as a table in the session's
 checkpoint folder, which cuts lineage (a lost executor recomputes one round, not all of
 them) and keeps plans small. Only a row count per round reaches the driver, to decide
@@ -12,6 +12,12 @@ when to stop.
   Whole trees of labels move at once, so long chains need few rounds.
 - Generations: breadth-first search from all roots at once; round k finds the nodes first
   reached by a path of k edges.
+- Loops (strongly connected components): every node learns the highest label that leads to it
+  and the highest one it leads to. Nodes whose two labels are the same one are on its loop.
+  Others can only share a loop if they agree in both, so all other edges are dropped. Labels are
+  drawn anew each time, and skip along whole paths, so long chains fall apart quickly.
+- Reachable nodes: sketches of the nodes behind each node pass from targets to sources until no
+  sketch changes. A sketch has a fixed largest size and counts no node twice.
 
 Aggregations group by node, so a patient named as the source of a third of all edges is
 combined map-side; joins on a hot label are split by adaptive skew handling.
@@ -26,6 +32,8 @@ from epistar.functions.text import ascii_trim
 from epistar.workspace import Rounds, materialize
 
 PATIENT_PATTERN = r"^P[0-9]+\z"
+#: Sketches of reachable nodes hold up to 2^12 of them.
+REACH_SKETCH_SIZE = 12
 
 
 def transmission_edges(reports: DataFrame) -> DataFrame:
@@ -98,6 +106,75 @@ def chain_generations(edges: DataFrame) -> DataFrame:
     return nodes.join(found, "node", "left").select("node", F.col("generation").cast("int").alias("generation"))
 
 
+def _highest_before(edges: DataFrame, names: Rounds) -> DataFrame:
+    """(node, high): the greatest node that leads to each node of ``edges``, or the node itself."""
+    highs = names.write(_nodes(edges).select("node", F.col("node").alias("high")))
+    while True:
+        above = highs.select(F.col("node").alias("high"), F.col("high").alias("higher"))
+        offers = edges.join(highs.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(F.max("high").alias("offer"))
+        highest = F.greatest("high", "higher", "offer")  # skips NULLs
+        joined = highs.join(above, "high").join(offers, "node", "left")
+        highs = names.write(joined.select("node", highest.alias("high"), (highest != F.col("high")).alias("changed")))
+        if highs.where("changed").isEmpty():
+            return highs.drop("changed")
+        highs = highs.drop("changed")
+
+
+def _within_paths(edges: DataFrame) -> DataFrame:
+    """Edges that something leads to and that lead on; no other can be on a loop."""
+    sources, targets = edges.select(F.col("src").alias("dst")).distinct(), edges.select(F.col("dst").alias("src")).distinct()
+    return edges.join(sources, "dst", "left_semi").join(targets, "src", "left_semi").select("src", "dst")
+
+
+def strongly_connected(edges: DataFrame) -> DataFrame:
+    """(node, loop, size) for nodes that directed paths connect with another node in both ways.
+
+    ``edges`` has the text columns src and dst. A loop is named by its smallest node.
+    """
+    spark, draw, found = edges.sparkSession, 0, None
+    edges = materialize(_within_paths(edges.select("src", "dst").where("src <> dst").distinct()), "edges")
+    while not edges.isEmpty():
+        draw += 1
+        # Eight random letters before each name give the labels an order of their own.
+        labelled = edges.select(*(F.concat(F.substring(F.md5(F.concat(F.lit(f"{draw} "), c)), 1, 8), c).alias(c) for c in ("src", "dst")))
+        labelled = materialize(labelled, "labelled-edges")
+        before = _highest_before(labelled, Rounds(spark, "before")).withColumnRenamed("high", "before")
+        after = _highest_before(labelled.select(F.col("dst").alias("src"), F.col("src").alias("dst")), Rounds(spark, "after"))
+        placed = materialize(before.join(after.withColumnRenamed("high", "after"), "node"), "places")
+        on_loop = placed.where("before = after").select(F.substring("node", 9, 1 << 30).alias("node"), F.col("before").alias("root"))
+        found = on_loop if found is None else found.unionByName(on_loop)
+        rest = placed.where("before <> after")
+        ends = [rest.select(F.col("node").alias(c), F.struct("before", "after").alias(f"{c}_place")) for c in ("src", "dst")]
+        left = labelled.join(ends[0], "src").join(ends[1], "dst").where("src_place = dst_place")
+        left = left.select(*(F.substring(c, 9, 1 << 30).alias(c) for c in ("src", "dst")))
+        edges = materialize(_within_paths(left), "edges")
+    if found is None:
+        return edges.select(F.col("src").alias("node"), F.col("src").alias("loop"), F.lit(0).cast("long").alias("size"))
+    loops = found.groupBy("root").agg(F.min("node").alias("loop"), F.count(F.lit(1)).alias("size")).where("size > 1")
+    return found.join(loops, "root").select("node", "loop", "size")
+
+
+def approx_reachable(edges: DataFrame, sketch_size: int = REACH_SKETCH_SIZE) -> DataFrame:
+    """(node, reachable): about how many other nodes directed paths lead to, for each source of an edge.
+
+    Up to 2^``sketch_size`` nodes the number is exact; beyond, its standard error is 1.6% with 2^12. There
+    are as many rounds as the longest of the shortest paths has edges. After the first round, only sketches
+    that changed in the last one are passed on.
+    """
+    edges = materialize(edges.select("src", "dst").distinct(), "edges")
+    rounds = Rounds(edges.sparkSession, "reach")
+    direct = edges.groupBy(F.col("src").alias("node")).agg(F.theta_sketch_agg("dst", sketch_size).alias("reach"))
+    reach = rounds.write(direct.withColumn("changed", F.lit(True)))
+    while not reach.where("changed").isEmpty():
+        news = reach.where("changed").select(F.col("node").alias("dst"), F.col("reach").alias("more"))
+        offers = edges.join(news, "dst").groupBy(F.col("src").alias("node")).agg(F.theta_union_agg("more", sketch_size).alias("more"))
+        union = F.when(F.col("more").isNull(), F.col("reach")).otherwise(F.theta_union("reach", "more", sketch_size))
+        joined = reach.drop("changed").join(offers, "node", "left").select("node", "reach", union.alias("union"))
+        reach = rounds.write(joined.select("node", F.col("union").alias("reach"), (F.col("union") != F.col("reach")).alias("changed")))
+    own = edges.groupBy(F.col("src").alias("node")).agg(F.theta_sketch_agg("src", sketch_size).alias("own"))
+    return reach.join(own, "node").select("node", F.theta_sketch_estimate(F.theta_difference("reach", "own")).alias("reachable"))
+
+
 def top_sources(edges: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` sources with the most distinct targets, ties by patient in binary order."""
     infected = edges.groupBy(F.col("src").alias("patient")).agg(F.count(F.lit(1)).alias("infected"))

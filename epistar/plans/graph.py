@@ -1,4 +1,4 @@
-"""Transmission reports over the tables folder: clusters, generations, top spreaders."""
+"""Transmission reports over the tables folder: clusters, generations, spreaders and loops."""
 
 from __future__ import annotations
 
@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistar.functions.text import ascii_trim
-from epistar.operators.graph import chain_generations, connected_components, top_sources, transmission_edges
+from epistar.operators.graph import (
+    approx_reachable,
+    chain_generations,
+    connected_components,
+    strongly_connected,
+    top_sources,
+    transmission_edges,
+)
 from epistar.workspace import read_table
 
 
@@ -39,6 +46,20 @@ def top_spreaders_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     return top_spreaders(read_table(spark, tables, "case_reports"))
 
 
+def infected_through_patient(reports: DataFrame) -> DataFrame:
+    """About how many other people each source infected, directly or through others."""
+    return approx_reachable(transmission_edges(reports)).toDF("patient", "infected")
+
+
+def approx_infected_through_patient_from_tables(spark: SparkSession, tables: str) -> DataFrame:
+    return infected_through_patient(read_table(spark, tables, "case_reports"))
+
+
+def infection_loops(reports: DataFrame) -> DataFrame:
+    """Patients who, by the reports, all infected one another: such records contradict each other."""
+    return strongly_connected(transmission_edges(reports)).toDF("patient", "loop", "size")
+
+
 def transmission_between_states(reports: DataFrame) -> DataFrame:
     """Infections by the source's and the patient's state, with the median days between their reports.
 

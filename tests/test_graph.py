@@ -4,7 +4,18 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 
-from epistar.operators.graph import chain_generations, connected_components, top_sources, transmission_edges
+import random
+
+import pytest
+
+from epistar.operators.graph import (
+    approx_reachable,
+    chain_generations,
+    connected_components,
+    strongly_connected,
+    top_sources,
+    transmission_edges,
+)
 from epistar.schemas import REPORT_COLUMNS, REPORT_SCHEMA
 from epistar.workspace import read_table
 
@@ -111,3 +122,43 @@ def test_on_real_tables_against_brute_force(spark, small_tables):
     want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
     got = [(r["patient"], r["infected"]) for r in top_sources(got_edges).orderBy("rank").collect()]
     assert got == want
+
+
+def _reachable(edges):
+    """Nodes that paths lead to, for each source of an edge."""
+    out = defaultdict(set)
+    for a, b in edges:
+        out[a].add(b)
+    found = {}
+    for start in list(out):
+        seen, queue = set(), [start]
+        while queue:
+            for node in out.get(queue.pop(), ()):
+                if node not in seen:
+                    seen.add(node)
+                    queue.append(node)
+        found[start] = seen
+    return found
+
+
+def _random_edges(seed, nodes, count):
+    rng = random.Random(seed)
+    return {(f"P{a}", f"P{b}") for a, b in ((rng.randrange(nodes), rng.randrange(nodes)) for _ in range(count)) if a != b}
+
+
+@pytest.mark.parametrize("edges", [_random_edges(1, 60, 80), _random_edges(2, 200, 210), _random_edges(3, 30, 90), _edges_by_hand(LINKS), set()])
+def test_loops_and_reach_match_search(spark, edges):
+    df = spark.createDataFrame(sorted(edges), "src string, dst string")
+    behind = _reachable(edges)
+    loops = {a: {b for b in seen if a in behind.get(b, ())} for a, seen in behind.items()}
+    want = {a: (min(loop), len(loop)) for a, loop in loops.items() if len(loop) > 1}
+    assert {r["node"]: (r["loop"], r["size"]) for r in strongly_connected(df).collect()} == want
+    assert {r["node"]: r["reachable"] for r in approx_reachable(df).collect()} == {a: len(seen - {a}) for a, seen in behind.items()}
+
+
+def test_sketched_reach_is_close(spark):
+    edges = _random_edges(4, 3000, 4200)
+    got = {r["node"]: r["reachable"] for r in approx_reachable(spark.createDataFrame(sorted(edges), "src string, dst string"), 9).collect()}
+    behind = {a: len(seen - {a}) for a, seen in _reachable(edges).items()}
+    assert got.keys() == behind.keys() and max(behind.values()) > 1000
+    assert all(got[a] == n for a, n in behind.items() if n < 100) and all(abs(got[a] - n) < 0.2 * n for a, n in behind.items() if n)
