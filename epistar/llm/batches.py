@@ -25,6 +25,17 @@ def sliced(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
             start = end
 
 
+def unused(columns: Iterable[str], *names: str) -> list[str]:
+    """Names like ``names`` that none of the columns has, whatever their case."""
+    taken = {c.lower() for c in columns}
+    found = []
+    for name in names:
+        while name.lower() in taken:
+            name = f"_{name}"
+        found.append(name)
+    return found
+
+
 def utf8(batch: pa.RecordBatch, column: str = "text") -> list[bytes]:
     """The column's texts as UTF-8 bytes; null reads as empty."""
     return pc.fill_null(batch.column(column).cast(pa.binary()), b"").to_pylist()

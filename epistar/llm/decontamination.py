@@ -80,13 +80,23 @@ def _item_seeds(items: DataFrame) -> DataFrame:
 
 
 def _filter(items: DataFrame) -> np.ndarray:
-    """A Bloom filter of all item seeds; its size is fixed by FILTER_BITS, not by the items."""
-    seed = F.explode("seeds").alias("seed")
-    low = (1 << FILTER_BITS) - 1
-    slots = items.select(seed).select(F.explode(F.expr(f"array(int(seed & {low}L), int(shiftright(seed, 32) & {low}L))")).alias("slot"))
-    bits = np.zeros(1 << FILTER_BITS, bool)
-    bits[slots.distinct().toPandas()["slot"].to_numpy(np.int64)] = True
-    return np.packbits(bits)
+    """A Bloom filter of all item seeds; its size is fixed by FILTER_BITS, not by the items.
+
+    Tasks fill it in pieces, and only packed bits reach the driver.
+    """
+    low, piece = (1 << FILTER_BITS) - 1, 1 << (FILTER_BITS - 6)
+
+    def fill(group: pa.Table) -> pa.Table:
+        bits = np.zeros(piece, bool)
+        bits[group.column("slot").to_numpy() % piece] = True
+        return pa.table({"piece": group.column("piece")[:1], "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+
+    seeds = items.select(F.explode("seeds").alias("seed"))
+    slots = seeds.select(F.explode(F.expr(f"array(int(seed & {low}L), int(shiftright(seed, 32) & {low}L))")).alias("slot")).distinct()
+    packed = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
+    for row in slots.withColumn("piece", (F.col("slot") / piece).cast("int")).groupBy("piece").applyInArrow(fill, "piece int, bits binary").collect():
+        packed[row["piece"] * (piece // 8) :][: piece // 8] = np.frombuffer(row["bits"], np.uint8)
+    return packed
 
 
 def _regions(docs: DataFrame, packed: np.ndarray, short: list[int]) -> DataFrame:
@@ -178,9 +188,16 @@ def find_quotations(docs: DataFrame, items: DataFrame, min_words: int = 10) -> D
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best.before")).alias("first_word"), "best.n_words", "best.n_equal")
 
 
-def remove_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """Drop the documents that quote a benchmark item; all others stay as they are."""
-    return docs.join(find_quotations(docs, items).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+def remove_contaminated(docs: DataFrame, items: DataFrame, min_words: int = 10) -> DataFrame:
+    """Drop the documents that quote ``min_words`` equal words of a benchmark item or more.
+
+    All others stay as they are. Each row is judged by its text, whatever its doc_id. Items with fewer
+    words are ignored: a document may well name a city that is the answer to a question.
+    """
+    text = F.xxhash64("text")
+    quoting = find_quotations(docs.select(text.alias("doc_id"), "text"), items, min_words).where(F.col("n_equal") >= min_words)
+    quoting = quoting.select(F.col("doc_id").alias("quoting")).distinct()
+    return docs.join(quoting, text == F.col("quoting"), "left_anti")
 
 
 def find_benchmark_quotations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistar.functions.text import row_fingerprint
-from epistar.llm.batches import WordHashes, sliced, utf8, windows
+from epistar.llm.batches import WordHashes, sliced, unused, utf8, windows
 from epistar.llm.filters import hash_filter, passes
 from epistar.operators.graph import connected_components
 from epistar.workspace import materialize, read_table
@@ -261,20 +261,21 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     members = scanned.where("set_id IS NOT NULL")
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     first = _first_of_sets(members, _groups(docs, scanned), order).groupBy("cluster").agg(F.min("first").alias("first"))
-    kept = first.select(F.col("first.row").alias("_row")).union(members.where("n_shingles = 0").select("row"))
+    (own,) = unused(docs.columns, "row")
+    kept = first.select(F.col("first.row").alias(own)).union(members.where("n_shingles = 0").select("row"))
 
     def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Equal rows leave a task once, so that many of them do not meet in one."""
         seen: set[str] = set()
         for batch in batches:
             new = []
-            for row in batch.column("_row").to_pylist():
+            for row in batch.column(own).to_pylist():
                 new.append(row not in seen)
                 seen.add(row)
             yield batch.filter(pa.array(new, pa.bool_()))
 
-    rows = docs.withColumn("_row", digest)
-    return rows.mapInArrow(once, rows.schema).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    rows = docs.withColumn(own, digest)
+    return rows.mapInArrow(once, rows.schema).join(kept, own, "left_semi").dropDuplicates([own]).select(*docs.columns)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from epistar.llm.batches import unused
 from epistar.workspace import read_table
 
-SPACE = r"[\x20\x09-\x0D]"
+SPACE, NO_SPACE = r"[\x20\x09-\x0D]", r"[^\x20\x09-\x0D]"
 SYMBOLS = r"[#*$%&|<>]"
 
 #: A line fails if more than this share of its characters are symbols or doubled marks.
@@ -34,9 +35,9 @@ MIN_KEPT_SHARE = 0.5
 
 #: Sorted (hash, place) pairs whose hash occurs again, as places in order; then the words they cover.
 REPEATED_WORDS = """
-    CASE WHEN size(array_distinct(_runs)) = size(_runs) THEN 0L
+    CASE WHEN size(array_distinct({runs})) = size({runs}) THEN 0L
     ELSE aggregate(transform(array(
-        sort_array(transform(_runs, (h, i) -> struct(h AS h, i AS i)))), s ->
+        sort_array(transform({runs}, (h, i) -> struct(h AS h, i AS i)))), s ->
         sort_array(transform(filter(s, (x, k) -> x.h = get(s, k - 1).h OR x.h = get(s, k + 1).h), x -> x.i))),
         0L, (n, d) -> n + aggregate(zip_with(d, slice(d, 2, size(d)), (a, b) -> least(5, b - a)), 0L, (m, x) -> m + x))
     END
@@ -64,21 +65,22 @@ def measure_quality(docs: DataFrame) -> DataFrame:
     in words of runs of five that occur again. Null texts count as empty; texts under ten words fail.
     """
     text = F.coalesce("text", F.lit(""))
-    words = F.split(F.regexp_replace(text, f"^{SPACE}+|{SPACE}+$", ""), f"{SPACE}+")
-    runs = "transform(sequence(0, size(_words) - 5), i -> xxhash64(_words[i], _words[i + 1], _words[i + 2], _words[i + 3], _words[i + 4]))"
+    words = F.split(F.regexp_replace(text, rf"^{SPACE}+|{SPACE}+\z", ""), f"{SPACE}+")
+    own, runs, rows = unused(docs.columns, "words", "runs", "rows")
+    five = f"transform(sequence(0, size({own}) - 5), i -> xxhash64({own}[i], {own}[i + 1], {own}[i + 2], {own}[i + 3], {own}[i + 4]))"
     chars = F.length(text) - F.regexp_count(text, F.lit(SPACE))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"(?!{SPACE})."))
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(NO_SPACE))
     measured = (
-        docs.withColumn("_words", F.when(text.rlike(f"[^{SPACE[1:]}"), words).otherwise(F.array().cast("array<string>")))
-        .withColumn("_runs", F.expr(f"CASE WHEN size(_words) >= 5 THEN {runs} ELSE array() END"))
-        .withColumn("_lines", lines)
+        docs.withColumn(own, F.when(text.rlike(NO_SPACE), words).otherwise(F.array().cast("array<string>")))
+        .withColumn(runs, F.expr(f"CASE WHEN size({own}) >= 5 THEN {five} ELSE array() END"))
+        .withColumn(rows, lines)
     )
     measures = {
-        "n_words": F.size("_words").cast("long"),
+        "n_words": F.size(own).cast("long"),
         "word_chars": chars.cast("long"),
         "n_symbols": F.regexp_count(text, F.lit(SYMBOLS)).cast("long"),
-        "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
-        "n_repeat_words": F.expr(REPEATED_WORDS),
+        "n_dup_lines": (F.size(rows) - F.size(F.array_distinct(rows))).cast("long"),
+        "n_repeat_words": F.expr(REPEATED_WORDS.format(runs=runs)),
         "clean_text": F.array_join(F.filter(F.split(text, "\n"), lambda line: ~line_fails(line)), "\n"),
     }
     # As a generator's output, a measure is computed once, also if a filter on the verdict follows.

@@ -33,7 +33,8 @@ KINDS = ("assign", "access", "hex", "random")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: What random strings have and words lack: letters with digits, or capitals inside.
 MIXED = re.compile(r"[A-Za-z].*[0-9]|[0-9].*[A-Za-z]|[a-z][A-Z]")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+LEAST_CHARS, SIGNS = 16, "+/_=-"
+CANDIDATE = re.compile(rf"(?<![A-Za-z0-9{SIGNS}])[A-Za-z0-9{SIGNS}]{{{LEAST_CHARS},}}")
 #: Digests (MD5, SHA-1, SHA-2) and UUIDs name content or records; they open nothing.
 KNOWN = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}|[0-9A-Fa-f]{128}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12})=*")
 
@@ -55,16 +56,24 @@ def secret_finder(tokenizer_dir: str, max_chars_per_token: float = 2.0) -> Calla
             return False
         return len(word) < max_chars_per_token * len(encoding.encode_ordinary(word))
 
+    def free(start: int, end: int, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+        """What named patterns leave of a string: it may be the other half of a key pair."""
+        for _, first, last in taken:
+            if first < end and last > start:
+                yield start, first
+                start = last
+        yield start, end
+
     def find(text: str) -> list[tuple[str, int, int]]:
         found = [(0, *m.span()) for m in ASSIGNMENT.finditer(text) if len(m[2]) >= 6]
         found += [(1, *m.span()) for m in ACCESS_KEY.finditer(text) if len(m[0]) >= 20]
         found += [(2, *m.span()) for m in HEX.finditer(text)]
-        taken = bytearray(len(text) if found else 0)
-        for _, start, end in found:
-            taken[start:end] = b"\1" * (end - start)
+        taken = sorted(found, key=lambda span: span[1:])
         for m in CANDIDATE.finditer(text):
-            if not any(taken[m.start() : m.end()]) and is_random(m[0]):
-                found.append((3, *m.span()))
+            for start, end in free(*m.span(), taken) if taken else [m.span()]:
+                start = end - len(text[start:end].lstrip(SIGNS)) if taken else start
+                if end - start >= LEAST_CHARS and is_random(text[start:end]):
+                    found.append((3, start, end))
         return [(KINDS[kind], start, end) for start, kind, end in sorted((s, k, e) for k, s, e in found)]
 
     return find
@@ -73,8 +82,8 @@ def secret_finder(tokenizer_dir: str, max_chars_per_token: float = 2.0) -> Calla
 def find_secrets(docs: DataFrame, tokenizer_dir: str | None = None, max_chars_per_token: float = 2.0) -> DataFrame:
     """Return ``doc_id`` and ``secrets``: every span as kind, start and end in code points.
 
-    One row per input row, repeated rows included. Null and empty texts have no spans. A random
-    string that touches a span of a named pattern is not reported twice. Other columns are ignored.
+    One row per input row, repeated rows included. Null and empty texts have no spans. Of a string that
+    a named pattern covers in part, the rest is judged by itself. Other columns are ignored.
     """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
 

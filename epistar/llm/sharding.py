@@ -36,11 +36,12 @@ def shard_rows(rows: DataFrame, key: str, size: str, shard_bytes: int = SHARD_BY
     kept = [c for c in rows.columns if c != "shard"]
     own = F.xxhash64(F.monotonically_increasing_id())
     hashed = F.expr(f"shiftleft(shiftrightunsigned(_own_key, {64 - KEY_BITS}), {64 - KEY_BITS})")
+    given = [f"given{i}" for i in range(len(kept))]  # so that no name can clash
     rest = (
-        rows.select(*kept)
-        .withColumns({"_own_key": F.xxhash64(key), "_size": F.coalesce(F.col(size), F.lit(0)).cast("long")})
+        rows.select(*(F.col(f"`{c}`").alias(g) for c, g in zip(kept, given, strict=True)), F.col(key).alias("_key"), F.col(size).alias("_bytes"))
+        .withColumns({"_own_key": F.xxhash64("_key"), "_size": F.coalesce(F.col("_bytes"), F.lit(0)).cast("long")})
         .withColumn("_hash", hashed.bitwiseOR(F.call_function("shiftrightunsigned", own, F.lit(KEY_BITS))))
-        .drop("_own_key")
+        .drop("_own_key", "_key", "_bytes")
     )
     rest = materialize(rest, "hashed")  # row numbers must not change when a lost task runs again
     placed, depth = None, 0
@@ -57,7 +58,7 @@ def shard_rows(rows: DataFrame, key: str, size: str, shard_bytes: int = SHARD_BY
         found = rest.join(directory, "_cell")
         bucket = _prefix(F.col("_cell"), deeper, F.col("_depth"))
         name = F.when(F.col("_depth") == 0, "").otherwise(F.expr("lpad(bin(_name), _depth, '0')"))
-        done = found.where("_depth IS NOT NULL").withColumn("_name", bucket).withColumn("shard", name).select(*kept, "shard")
+        done = found.where("_depth IS NOT NULL").withColumn("_name", bucket).withColumn("shard", name).select(*(F.col(g).alias(c) for c, g in zip(kept, given, strict=True)), "shard")
         placed = done if placed is None else placed.unionByName(done)
         if directory.where("_depth IS NULL").isEmpty():
             return placed

@@ -22,6 +22,8 @@ def test_shards_hold_the_limit_and_split_only_when_needed(spark):
         for name in filter(None, shards):
             assert sum(sum(s) for other, s in shards.items() if other.startswith(name[:-1])) > limit
     assert shard_rows(frame.limit(0), "doc_id", "size").count() == 0
+    clashing = spark.createDataFrame([(1, 2, "a", "b", "c")], "_key long, _hash long, _cell string, given0 string, `a.b` string")
+    assert [tuple(r) for r in shard_rows(clashing, "_key", "_hash").collect()] == [(1, 2, "a", "b", "c", "")]
 
 
 def test_model_sums_to_one_and_beats_single_words(spark, odd_docs, no_docs):
@@ -69,3 +71,23 @@ def test_no_two_entities_share_a_surrogate(spark):
     assert len(given) == names.distinct().count()
     assert max(Counter(r.surrogate for r in given).values()) == 1
     assert not {r.surrogate for r in given} & {r.entity for r in given}
+
+
+def test_one_person_keeps_one_name(spark):
+    # People made up for this test.
+    texts = ["Mrs. Anna Bell met Mr. Bell. Mrs. Bell and Mrs Bell agreed; Anna Bell left, Anna Bellini stayed.", "Ms. Clara Bell, Ms. Diana BELL and Mr. Adam Stone", "Anna Bell"]
+    new = {r.doc_id: r.text for r in replace_personal_data(table(spark, texts), "key").collect()}
+    said = re.fullmatch(r"Mrs\. (\w+) (\w+) met Mr\. (\w+)\. Mrs\. (\w+) and Mrs (\w+) agreed; (\w+) (\w+) left, Anna Bellini stayed\.", new[0])
+    assert len({said[i] for i in (2, 3, 4, 5, 7)}) == 1 and said[1] == said[6] and said[2] != "Bell"
+    others = re.fullmatch(r"Ms\. (\w+) (\w+), Ms\. (\w+) (\w+) and Mr\. (\w+) (\w+)", new[1])
+    assert others[2] == others[4] == said[2] != others[6] and len({said[1], others[1], others[3]}) == 3
+    assert new[2] == texts[2]
+
+
+def test_surrogates_never_run_out(spark):
+    # Addresses and people made up for this test: more than their format has room for.
+    mails = [f"{a}@{b}.{c}" for a in "abcdefghijklmnopqrstuvwxyz" for b in "abcdefghijklm" for c in ("com", "org", "net")]
+    people = [f"Mrs. {a}{b} Bell" for a in "ABCDEFG" for b in "aeiou"]
+    given = {r.entity: r.surrogate for r in assign_surrogates(spark.createDataFrame([(e,) for e in mails + people], "entity string"), "key").collect()}
+    assert given.keys() == {*mails, *people} and len(set(given.values())) == len(given) and not given.keys() & set(given.values())
+    assert len({given[p].split()[-1] for p in people}) == 1

@@ -93,6 +93,16 @@ def test_quality_measures_equal_brute_force(odd_docs, odd_texts, no_docs):
     assert measure_quality(no_docs).count() == 0
 
 
+def test_rare_line_ends_belong_to_words_and_columns_stay(spark):
+    # Texts made up for this test; their line ends are no white space to the word pattern.
+    texts = ["a b\n\u2028", "\u0085", "c d\u2029\nc d\u2029\n \u0085\n"]
+    docs = spark.createDataFrame([(i, t, "x", "y", "z", "w") for i, t in enumerate(texts)], "doc_id long, text string, _words string, runs string, Rows string, words string")
+    for r in measure_quality(docs).collect():
+        lines = [x for x in texts[r.doc_id].split("\n") if WORD.search(x)]
+        assert (r.n_words, r.n_dup_lines) == (len(WORD.findall(texts[r.doc_id])), len(lines) - len(set(lines)))
+        assert (r._words, r.runs, r.Rows, r.words) == ("x", "y", "z", "w")
+
+
 def test_failed_lines_go_and_prose_stays(spark):
     prose = "This line was written by a person, with care and with a full stop.\n" * 1 + "And here is another one that says something else entirely."
     menu = "Home | News | About | Help | Login"
