@@ -8,9 +8,13 @@ short lists; the long ones are never read, but probed by binary search in the pa
 Lengths of lists come from a table of counts of fixed size. Any order of the lists gives right
 results; counts only make the short lists short.
 
-Equal sets are one row from the start. In a large group of near copies, each member is first compared
-with one other, the same for most, which joins most of them; then only pairs whose groups still
-differ are compared, so a group does not cost all its pairs.
+Equal sets are one row from the start. In a long list, a group of near copies would cost all its pairs.
+There, every set is compared with one pivot only, which joins most of them. Two sets that are similar,
+but not both to the pivot, must differ from it in the same shingles: they both add or both lack them. So
+the search goes on in the lists of these differences, with bounds that follow exactly: with a pivot, T
+becomes -(a + b) / 18, where a and b are each set's size minus nine times its differences. Without one, all
+shingles are added. Most copies add shingles of their own, which no other set can share, and that alone
+shows that they have no partners left.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from epistar.functions.text import row_fingerprint
-from epistar.llm.batches import WordHashes, sliced, unused, utf8, windows
+from epistar.llm.batches import WordHashes, mix, sliced, unused, utf8, windows
 from epistar.llm.filters import hash_filter, passes
 from epistar.operators.graph import connected_components
 from epistar.workspace import materialize, read_table
@@ -32,12 +36,13 @@ from epistar.workspace import materialize, read_table
 SHINGLE_WORDS = 5
 #: Similarity as a fraction, so that all bounds are exact in whole numbers.
 SHARE, WHOLE = 4, 5
-COUNTERS = 1 << 20
+COUNTER_BITS = 20
+COUNTERS = 1 << COUNTER_BITS
 CHUNK = 1 << 14
-#: In lists up to this long, pairs are looked at to see which sets have partners.
-SMALL_LIST = 64
-#: Rounds in which lists are compared with one member, before all remaining pairs.
-LEADER_ROUNDS = 2
+#: In lists up to this long, sets are compared in pairs.
+SMALL_LIST = 16
+#: How often long lists are compared with a pivot, before all remaining pairs.
+PIVOT_ROUNDS = 3
 
 
 def shingle_set(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -50,8 +55,20 @@ def _set_id(shingles: np.ndarray) -> int:
     return xxhash.xxh3_64_intdigest(shingles) - (1 << 63)
 
 
-def _slot(hashes: np.ndarray, slots: int) -> np.ndarray:
-    return (hashes % np.uint64(slots)).astype(np.int64)
+def _slot(hashes: np.ndarray) -> np.ndarray:
+    """The counter of each shingle, from the first bits of its hash."""
+    return (hashes >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def _packed(hashes: np.ndarray) -> bytes:
+    """The first 48 bits of each hash: enough to tell the shingles of two sets apart, however long."""
+    return (hashes >> np.uint64(32)).astype("<u4").tobytes() + (hashes >> np.uint64(16)).astype("<u2").tobytes()
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    n = len(packed) // 6
+    high, low = np.frombuffer(packed, "<u4", n), np.frombuffer(packed, "<u2", n, 4 * n)
+    return high.astype(np.uint64) << np.uint64(32) | low.astype(np.uint64) << np.uint64(16)
 
 
 def _sets(docs: DataFrame, row: Column | None = None) -> DataFrame:
@@ -62,7 +79,7 @@ def _sets(docs: DataFrame, row: Column | None = None) -> DataFrame:
         names = ["doc_id", "row", "n_shingles", "set_id", "chunk", "counts"]
         for batch in sliced(batches):
             sets = [shingle_set(text, hashes) for text in utf8(batch)]
-            np.add(counts, np.bincount(_slot(np.concatenate(sets), COUNTERS), minlength=COUNTERS).astype(np.uint32), out=counts)
+            np.add(counts, np.bincount(_slot(np.concatenate(sets)), minlength=COUNTERS).astype(np.uint32), out=counts)
             none = pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())
             yield pa.record_batch([batch.column("doc_id"), batch.column("row"), pa.array([len(s) for s in sets], pa.int64()), pa.array([_set_id(s) for s in sets], pa.int64()), *none], names)
         chunks = [(c, counts[c * CHUNK : (c + 1) * CHUNK]) for c in range(COUNTERS // CHUNK)]
@@ -99,7 +116,7 @@ def _short_lists(docs: DataFrame, lengths: np.ndarray) -> DataFrame:
                 n, own = len(shingles), _set_id(shingles)
                 if n and own not in done:
                     done.add(own)
-                    short = np.argsort(lengths[_slot(shingles, COUNTERS)], kind="stable")[: n + (-SHARE * n // WHOLE) + 1]
+                    short = np.argsort(lengths[_slot(shingles)], kind="stable")[: n + (-SHARE * n // WHOLE) + 1]
                     entries.append((shingles[short], own, n, len(short)))
             if entries:
                 sizes = [e[3] for e in entries]
@@ -109,15 +126,24 @@ def _short_lists(docs: DataFrame, lengths: np.ndarray) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "shingle long, set_id long, n int, rank int")
 
 
-def _needed(n: Column, m: Column) -> Column:
-    """T: the shingles that sets of these sizes must share."""
-    return F.ceil((n + m) * SHARE / (SHARE + WHOLE))
+def _pairs(entries: DataFrame) -> DataFrame:
+    """Distinct pairs (src, dst) that meet in a list, may share T differences, and are not joined by their pivot."""
+    a, b = F.col("a.set_id"), F.col("b.set_id")
+    needed = F.greatest(F.lit(1), F.ceil(-(F.col("a.room") + F.col("b.room")) / (2 * (SHARE + WHOLE))))
+    left = F.least(*(F.col(f"{x}.differences") - F.col(f"{x}.rank") for x in "ab"))
+    possible = F.least("a.added", "b.added") + F.least("a.missing", "b.missing")
+    return (
+        entries.alias("a").join(entries.alias("b"), (F.col("a.list") == F.col("b.list")) & (a < b))
+        .where((F.col("a.far") | F.col("b.far")) & (F.least(left, possible) >= needed))
+        .where(WHOLE * F.least("a.n", "b.n") >= SHARE * F.greatest("a.n", "b.n"))
+        .select(a.alias("src"), b.alias("dst")).distinct()
+    )
 
 
-def _possible(a: str, b: str) -> Column:
-    """Whether two entries of one list leave room for T shared shingles."""
-    n, m = F.col(f"{a}.n"), F.col(f"{b}.n")
-    return (WHOLE * F.least(n, m) >= SHARE * F.greatest(n, m)) & (F.least(n - F.col(f"{a}.rank"), m - F.col(f"{b}.rank")) >= _needed(n, m))
+def _open_lists(entries: DataFrame) -> DataFrame:
+    """Entries of lists with two sets or more, one of them not joined to the others yet, and their number ``k``."""
+    lists = entries.groupBy("list").agg(F.count("*").alias("k"), F.max("far").alias("open")).where("k > 1 AND open")
+    return materialize(entries.join(lists.select("list", "k"), "list"), "entries")
 
 
 def _met_entries(entries: DataFrame) -> DataFrame:
@@ -128,22 +154,13 @@ def _met_entries(entries: DataFrame) -> DataFrame:
         for batch in batches:
             yield batch.filter(pa.array(passes(met, batch.column("shingle").to_numpy().view(np.uint64))))
 
-    entries = materialize(entries.mapInArrow(keep, entries.schema).dropDuplicates(["shingle", "set_id"]), "entries")
-    lists = entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1")
-    return materialize(entries.join(lists, "shingle").withColumn("cluster", F.col("set_id")), "entries")
-
-
-def _with_partners(entries: DataFrame) -> DataFrame:
-    """Ids of all sets that may have a partner. Pairs are looked at in small lists only; long lists count whole."""
-    pairs = _pairs(*[entries.where(F.col("k") <= SMALL_LIST)] * 2)
-    return pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).union(entries.where(F.col("k") > SMALL_LIST).select("set_id")).distinct()
+    entries = entries.mapInArrow(keep, entries.schema).dropDuplicates(["shingle", "set_id"]).withColumnRenamed("shingle", "list")
+    without_pivot = {"room": -2 * SHARE * F.col("n"), "differences": F.col("n"), "added": F.col("n"), "missing": F.lit(0), "far": F.lit(True), "adds": F.lit(True)}
+    return _open_lists(materialize(entries.withColumns(without_pivot), "entries"))
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """set_id and shingles of the wanted sets; a filter of fixed size spares the shuffle most others.
-
-    The upper half of each hash is enough to tell the shingles of two sets apart.
-    """
+    """set_id and shingles of the wanted sets; a filter of fixed size spares the shuffle most others."""
     marked = hash_filter(wanted, "set_id")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,7 +172,7 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             for i in np.flatnonzero(passes(marked, ids.view(np.uint64))).tolist():
                 if ids[i] not in done:
                     done.add(ids[i])
-                    rows.append((ids[i], (sets[i] >> np.uint64(32)).astype(np.uint32).tobytes()))
+                    rows.append((ids[i], _packed(sets[i])))
             if rows:
                 yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), [pa.int64(), pa.binary()], strict=True)], ["set_id", "shingles"])
 
@@ -163,6 +180,13 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return found.join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("shingles").alias("shingles"))
 
 
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the shingles of both sets to pairs (src, dst), as ``one`` and ``other``."""
+    one = sets.select(F.col("set_id").alias("src"), F.col("shingles").alias("one"))
+    other = sets.select(F.col("set_id").alias("dst"), F.col("shingles").alias("other"))
+    return pairs.join(one, "src").join(other, "dst").select("src", "dst", "one", "other")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (src, dst) that are similar enough, found by probing the larger set for the smaller one's shingles."""
 
@@ -170,60 +194,97 @@ def _linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         for batch in sliced(batches, "one"):
             similar = []
             for one, other in zip(batch.column("one").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                small, large = sorted((np.frombuffer(one, np.uint32), np.frombuffer(other, np.uint32)), key=len)
+                small, large = sorted((_unpacked(one), _unpacked(other)), key=len)
                 shared = int((large[np.minimum(np.searchsorted(large, small), len(large) - 1)] == small).sum())
                 similar.append(WHOLE * shared >= SHARE * (len(small) + len(large) - shared))
-            yield batch.select(["src", "dst"]).filter(pa.array(similar))
+            yield batch.select(["src", "dst"]).filter(pa.array(similar, pa.bool_()))
 
-    one = sets.select(F.col("set_id").alias("src"), F.col("shingles").alias("one"))
-    other = sets.select(F.col("set_id").alias("dst"), F.col("shingles").alias("other"))
-    return pairs.join(one, "src").join(other, "dst").select("src", "dst", "one", "other").mapInArrow(probe, "src long, dst long")
+    return materialize(_with_sets(pairs, sets).mapInArrow(probe, "src long, dst long"), "links")
 
 
-def _pairs(entries: DataFrame, some: DataFrame, order: Column | None = None) -> DataFrame:
-    """Distinct possible pairs of different groups between ``some`` entries and all entries of their lists.
+def _with_pivots(entries: DataFrame) -> DataFrame:
+    """(src, dst): the pivot of each list with every other set of the list.
 
-    With ``order``, a set gets one partner only: the first among ``some`` by that order.
+    The pivot is the set with the fewest shingles of its own. It is close to what its near copies have in
+    common, and the pivot of most of their lists.
     """
-    a, b = F.col("a.set_id"), F.col("b.set_id")
-    met = some.alias("a").join(entries.alias("b"), F.col("a.shingle") == F.col("b.shingle"))
-    met = met.where((F.col("a.cluster") != F.col("b.cluster")) & _possible("a", "b"))
-    if order is not None:
-        met = met.groupBy(b.alias("dst")).agg(F.min(F.struct(order.alias("order"), a.alias("src"))).alias("first"))
-        a, b = F.col("first.src"), F.col("dst")
-    return met.select(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst")).distinct()
+    shared = entries.groupBy("set_id").agg((F.count("*") / F.max("differences")).alias("shared"))
+    first = F.max(F.struct("shared", "set_id")).alias("first")
+    pivots = entries.join(shared, "set_id").groupBy("list").agg(first).select("list", F.col("first.set_id").alias("src"))
+    return entries.join(pivots, "list").select("src", F.col("set_id").alias("dst")).where("src <> dst").distinct()
 
 
-def _clusters(entries: DataFrame, links: DataFrame) -> DataFrame:
-    """Entries with the current group of their set, without lists that lie in a single group."""
-    found = materialize(connected_components(links).select(F.col("node").alias("set_id"), "cluster"), "clusters")
-    grouped = entries.drop("cluster").join(found, "set_id", "left").withColumn("cluster", F.coalesce("cluster", "set_id"))
-    open_lists = grouped.groupBy("shingle").agg(F.min("cluster").alias("low"), F.max("cluster").alias("high")).where("low <> high")
-    return materialize(grouped.join(open_lists.select("shingle"), "shingle", "left_semi"), "entries")
+def _differences(pairs: DataFrame, sets: DataFrame, lengths: np.ndarray) -> DataFrame:
+    """Compare sets (dst) with their pivots (src) and list in what they differ.
+
+    Added shingles come first, each kind ordered by the length of its lists. ``asked`` marks as many as the
+    bounds ask for; sets near the pivot also have all others that they add, to see who shares them.
+    ``far`` is false for sets similar to the pivot; they have one more row, without a list.
+    """
+    weight = SHARE + WHOLE
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches, "one"):
+            columns: list[list] = [[] for _ in range(13)]
+            for pivot, own, one, other in zip(*(batch.column(c).to_pylist() for c in ("src", "dst", "one", "other")), strict=True):
+                centre, shingles = _unpacked(one), _unpacked(other)
+                found = [np.setdiff1d(shingles, centre, True), np.setdiff1d(centre, shingles, True)]
+                found = [x[np.argsort(lengths[_slot(x)], kind="stable")] for x in found]
+                n, added, missing = len(shingles), len(found[0]), len(found[1])
+                room, most = (WHOLE - SHARE) * n - weight * (added + missing), (WHOLE - SHARE) * len(centre)
+                far = room + most < 0
+                # No partner has more room than the pivot, and each shared difference costs a partner some.
+                # Sets similar to the pivot only need partners that are not.
+                needed = max(1, -((room + most) // (2 * WHOLE)) if far else -((room - most - 1) // (2 * weight)))
+                asked = max(added + missing - needed + 1, 0)
+                # Partners of a set differ from the pivot in a quarter of its size more, at most.
+                near, counted = added + missing <= len(centre), 4 * (added + missing) + n <= 4 * len(centre)
+                lists = np.concatenate(found)[: max(asked, added if near else 0)]
+                ranks, extra = np.arange(len(lists) + (not far)), not far
+                keys = pa.array(mix(lists + np.uint64(pivot % (1 << 64))).view(np.int64))
+                same = [(pivot, pa.int64()), (own, pa.int64()), (n, pa.int32()), (room, pa.int64()), (added + missing, pa.int32()), (added, pa.int32()), (missing, pa.int32()), (far, pa.bool_()), (counted, pa.bool_())]
+                values = [pa.repeat(pa.scalar(v, t), len(ranks)) for v, t in same]
+                values += [pa.array(ranks, pa.int32()), pa.array(ranks < asked), pa.array(ranks < added), pa.concat_arrays([keys, pa.nulls(extra, pa.int64())])]
+                for column, value in zip(columns, values, strict=True):
+                    column.append(value)
+            yield pa.record_batch([pa.concat_arrays(c) for c in columns], [f.split()[0] for f in schema.split(", ")])
+
+    schema = "pivot long, set_id long, n int, room long, differences int, added int, missing int, far boolean, counted boolean, rank int, asked boolean, adds boolean, list long"
+    return materialize(_with_sets(pairs, sets).mapInArrow(compare, schema), "differences")
+
+
+def _open_differences(found: DataFrame) -> DataFrame:
+    """The entries asked for around pivots with sets that are not similar to them.
+
+    Where all possible partners are known, ``added`` becomes the number of added shingles that others add too.
+    """
+    scattered = found.where("far").select("pivot").distinct()
+    found = found.where("list IS NOT NULL").join(scattered, "pivot", "left_semi")
+    common = found.where("adds").groupBy("list").agg(F.count("*").alias("k")).where("k > 1").select("list")
+    shared = found.where("adds AND counted").join(common, "list").groupBy("pivot", "set_id").agg(F.count("*").cast("int").alias("shared"))
+    entries = found.where("asked").join(shared, ["pivot", "set_id"], "left")
+    added = F.when(F.col("counted"), F.coalesce("shared", F.lit(0))).otherwise(F.col("added"))
+    return _open_lists(entries.withColumn("added", added).drop("pivot", "shared", "counted", "asked"))
 
 
 def _groups(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """set_id and cluster of all sets that are linked with another."""
-    entries = materialize(_short_lists(docs, _list_lengths(scanned)), "entries")
-    entries = _met_entries(entries)
-    sets = materialize(_whole_sets(docs, materialize(_with_partners(entries), "with-partners")), "whole-sets")
-
-    links = None
-    for turn in range(LEADER_ROUNDS + 1):
-        order = None
-        if turn < LEADER_ROUNDS:
-            first = F.min(F.struct(F.xxhash64("set_id", F.lit(turn)), "set_id", "n", "rank", "cluster")).alias("first")
-            some, order = entries.groupBy("shingle").agg(first).select("shingle", "first.*"), F.xxhash64("a.set_id", F.lit(turn))
-        else:  # everything outside a list's main group, with everything else
-            size = entries.groupBy("shingle", "cluster").agg(F.count("*").alias("size"))
-            main = size.groupBy("shingle").agg(F.max(F.struct("size", "cluster")).alias("main")).select("shingle", F.col("main.cluster").alias("main"))
-            some = entries.join(main, "shingle").where("cluster <> main")
-        found = materialize(_linked(materialize(_pairs(entries, some, order), "pairs"), sets), "links")
-        links = found if links is None else links.unionByName(found)
-        if turn < LEADER_ROUNDS:
-            entries = _clusters(entries, links)
-            if entries.isEmpty():
-                break
+    lengths, is_long = _list_lengths(scanned), F.col("adds") & (F.col("k") > SMALL_LIST)
+    entries = _met_entries(materialize(_short_lists(docs, lengths), "entries"))
+    pairs = materialize(_pairs(entries.where(~is_long)), "pairs")
+    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).union(entries.where(is_long).select("set_id")).distinct()
+    sets = materialize(_whole_sets(docs, materialize(wanted, "wanted")), "whole-sets")
+    links = _linked(pairs, sets)
+    for _ in range(PIVOT_ROUNDS):
+        entries = entries.where(is_long)
+        if entries.isEmpty():
+            break
+        found = _differences(_with_pivots(entries), sets, lengths)
+        links = links.union(found.where("list IS NULL").select("pivot", "set_id"))
+        entries = _open_differences(found)
+        links = links.union(_linked(_pairs(entries.where(~is_long)), sets))
+    else:
+        links = links.union(_linked(_pairs(entries.where(is_long)), sets))
     return connected_components(links).select(F.col("node").alias("set_id"), "cluster")
 
 

@@ -1,5 +1,6 @@
 """Repeated passages, near duplicates and quality rules against brute-force versions."""
 
+import random
 import re
 from collections import Counter
 
@@ -119,3 +120,27 @@ def test_long_lines_may_mention_a_notice_or_hold_separators(spark):
     texts = [" The privacy policy says more. ".join(parts[:2]), " · ".join(parts), f"{parts[0]}\nRead our privacy policy or click here."]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {r.doc_id: r.text for r in clean_documents(docs).collect()} == {0: texts[0], 1: texts[1], 2: parts[0]}
+
+
+def test_large_families_of_near_copies_equal_brute_force(spark):
+    """Many copies just above and below the limit, with common and own changes, and a passage that families share."""
+    rng = random.Random(9)
+    passage, texts = made_up_text(20, 40).split(), []
+    for family in range(3):
+        base = made_up_text(21 + family, 90 + 20 * family).split() + passage
+        changes = [(rng.randrange(len(base)), f"common{k}") for k in range(6)]
+        for copy in range(130):
+            words = list(base)
+            for place, word in rng.sample(changes, rng.randrange(3)):
+                words[place] = word
+            for k in range(rng.randrange(7)):
+                words[rng.randrange(len(words))] = f"own{family}x{copy}x{k}"
+            if copy % 5 == 0:
+                start = rng.randrange(len(words))
+                del words[start : start + rng.randrange(12)]
+            texts.append(" ".join(words))
+    texts += [" ".join([*made_up_text(30 + i, 12).split(), *passage]) for i in range(60)]
+    rows = group_near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)).collect()
+    want = _components(texts)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
+    assert 20 < len({group for _, group in want.values()}) < 300
