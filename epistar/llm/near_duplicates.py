@@ -121,42 +121,43 @@ def _short_lists(docs: DataFrame, lengths: np.ndarray) -> DataFrame:
             if entries:
                 sizes = [e[3] for e in entries]
                 columns = [np.concatenate([e[0] for e in entries]).view(np.int64), np.repeat([e[1] for e in entries], sizes), np.repeat([e[2] for e in entries], sizes), np.concatenate([np.arange(k) for k in sizes])]
-                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32(), pa.int32()], strict=True)], ["shingle", "set_id", "n", "rank"])
+                yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.int64(), pa.int32(), pa.int32()], strict=True)], ["list", "set_id", "n", "rank"])
 
-    return docs.select("text").mapInArrow(scan, "shingle long, set_id long, n int, rank int")
+    return docs.select("text").mapInArrow(scan, "list long, set_id long, n int, rank int")
+
+
+def _measures(entries: DataFrame, name: str) -> dict[str, Column]:
+    """An entry's measures relative to its pivot. Entries of whole sets need not carry theirs: all is added."""
+    if "room" in entries.columns:
+        return {c: F.col(f"{name}.{c}") for c in ("room", "differences", "added", "missing", "far")}
+    n = F.col(f"{name}.n")
+    return {"room": -2 * SHARE * n, "differences": n, "added": n, "missing": F.lit(0), "far": F.lit(True)}
 
 
 def _pairs(entries: DataFrame) -> DataFrame:
     """Distinct pairs (src, dst) that meet in a list, may share T differences, and are not joined by their pivot."""
-    a, b = F.col("a.set_id"), F.col("b.set_id")
-    needed = F.greatest(F.lit(1), F.ceil(-(F.col("a.room") + F.col("b.room")) / (2 * (SHARE + WHOLE))))
-    left = F.least(*(F.col(f"{x}.differences") - F.col(f"{x}.rank") for x in "ab"))
-    possible = F.least("a.added", "b.added") + F.least("a.missing", "b.missing")
+    a, b = _measures(entries, "a"), _measures(entries, "b")
+    needed = F.greatest(F.lit(1), F.ceil(-(a["room"] + b["room"]) / (2 * (SHARE + WHOLE))))
+    left = F.least(a["differences"] - F.col("a.rank"), b["differences"] - F.col("b.rank"))
+    possible = F.least(a["added"], b["added"]) + F.least(a["missing"], b["missing"])
     return (
-        entries.alias("a").join(entries.alias("b"), (F.col("a.list") == F.col("b.list")) & (a < b))
-        .where((F.col("a.far") | F.col("b.far")) & (F.least(left, possible) >= needed))
+        entries.alias("a").join(entries.alias("b"), (F.col("a.list") == F.col("b.list")) & (F.col("a.set_id") < F.col("b.set_id")))
+        .where((a["far"] | b["far"]) & (F.least(left, possible) >= needed))
         .where(WHOLE * F.least("a.n", "b.n") >= SHARE * F.greatest("a.n", "b.n"))
-        .select(a.alias("src"), b.alias("dst")).distinct()
+        .select(F.col("a.set_id").alias("src"), F.col("b.set_id").alias("dst")).distinct()
     )
 
 
-def _open_lists(entries: DataFrame) -> DataFrame:
-    """Entries of lists with two sets or more, one of them not joined to the others yet, and their number ``k``."""
-    lists = entries.groupBy("list").agg(F.count("*").alias("k"), F.max("far").alias("open")).where("k > 1 AND open")
-    return materialize(entries.join(lists.select("list", "k"), "list"), "entries")
-
-
 def _met_entries(entries: DataFrame) -> DataFrame:
-    """The entries of lists with two different sets or more, once for each set."""
-    met = hash_filter(entries.groupBy("shingle").agg(F.count("*").alias("k")).where("k > 1"), "shingle")
+    """The entries of lists with two different sets or more, once for each set, and the lists' number of sets ``k``."""
+    met = hash_filter(entries.groupBy("list").agg(F.count("*").alias("k")).where("k > 1"), "list")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(passes(met, batch.column("shingle").to_numpy().view(np.uint64))))
+            yield batch.filter(pa.array(passes(met, batch.column("list").to_numpy().view(np.uint64))))
 
-    entries = entries.mapInArrow(keep, entries.schema).dropDuplicates(["shingle", "set_id"]).withColumnRenamed("shingle", "list")
-    without_pivot = {"room": -2 * SHARE * F.col("n"), "differences": F.col("n"), "added": F.col("n"), "missing": F.lit(0), "far": F.lit(True), "adds": F.lit(True)}
-    return _open_lists(materialize(entries.withColumns(without_pivot), "entries"))
+    entries = materialize(entries.mapInArrow(keep, entries.schema).dropDuplicates(["list", "set_id"]), "entries")
+    return materialize(entries.join(entries.groupBy("list").agg(F.count("*").alias("k")).where("k > 1"), "list"), "entries")
 
 
 def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -182,6 +183,8 @@ def _whole_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add the shingles of both sets to pairs (src, dst), as ``one`` and ``other``."""
+    pairs = materialize(pairs, "pairs")
+    sets = sets.join(pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).distinct(), "set_id", "left_semi")
     one = sets.select(F.col("set_id").alias("src"), F.col("shingles").alias("one"))
     other = sets.select(F.col("set_id").alias("dst"), F.col("shingles").alias("other"))
     return pairs.join(one, "src").join(other, "dst").select("src", "dst", "one", "other")
@@ -208,7 +211,7 @@ def _with_pivots(entries: DataFrame) -> DataFrame:
     The pivot is the set with the fewest shingles of its own. It is close to what its near copies have in
     common, and the pivot of most of their lists.
     """
-    shared = entries.groupBy("set_id").agg((F.count("*") / F.max("differences")).alias("shared"))
+    shared = entries.groupBy("set_id").agg((F.count("*") / F.max("differences" if "differences" in entries.columns else "n")).alias("shared"))
     first = F.max(F.struct("shared", "set_id")).alias("first")
     pivots = entries.join(shared, "set_id").groupBy("list").agg(first).select("list", F.col("first.set_id").alias("src"))
     return entries.join(pivots, "list").select("src", F.col("set_id").alias("dst")).where("src <> dst").distinct()
@@ -260,31 +263,34 @@ def _open_differences(found: DataFrame) -> DataFrame:
     """
     scattered = found.where("far").select("pivot").distinct()
     found = found.where("list IS NOT NULL").join(scattered, "pivot", "left_semi")
-    common = found.where("adds").groupBy("list").agg(F.count("*").alias("k")).where("k > 1").select("list")
-    shared = found.where("adds AND counted").join(common, "list").groupBy("pivot", "set_id").agg(F.count("*").cast("int").alias("shared"))
-    entries = found.where("asked").join(shared, ["pivot", "set_id"], "left")
+    sizes = found.where("adds").groupBy("list").agg(F.count("*").alias("k")).where("k > 1").select("list")
+    shared = found.where("adds AND counted").join(sizes, "list").groupBy("pivot", "set_id").agg(F.count("*").cast("int").alias("shared"))
+    asked = found.where("asked").drop("asked")
+    lists = asked.groupBy("list").agg(F.count("*").alias("k"), F.max("far").alias("open")).where("k > 1 AND open").select("list", "k")
     added = F.when(F.col("counted"), F.coalesce("shared", F.lit(0))).otherwise(F.col("added"))
-    return _open_lists(entries.withColumn("added", added).drop("pivot", "shared", "counted", "asked"))
+    entries = asked.join(lists, "list").join(shared, ["pivot", "set_id"], "left").withColumn("added", added)
+    return materialize(entries.drop("pivot", "shared", "counted"), "entries")
 
 
 def _groups(docs: DataFrame, scanned: DataFrame) -> DataFrame:
     """set_id and cluster of all sets that are linked with another."""
-    lengths, is_long = _list_lengths(scanned), F.col("adds") & (F.col("k") > SMALL_LIST)
+    lengths, is_long = _list_lengths(scanned), F.col("k") > SMALL_LIST
     entries = _met_entries(materialize(_short_lists(docs, lengths), "entries"))
     pairs = materialize(_pairs(entries.where(~is_long)), "pairs")
     wanted = pairs.select(F.explode(F.array("src", "dst")).alias("set_id")).union(entries.where(is_long).select("set_id")).distinct()
     sets = materialize(_whole_sets(docs, materialize(wanted, "wanted")), "whole-sets")
-    links = _linked(pairs, sets)
+    links, entries = _linked(pairs, sets), entries.where(is_long)
     for _ in range(PIVOT_ROUNDS):
-        entries = entries.where(is_long)
         if entries.isEmpty():
             break
         found = _differences(_with_pivots(entries), sets, lengths)
         links = links.union(found.where("list IS NULL").select("pivot", "set_id"))
         entries = _open_differences(found)
-        links = links.union(_linked(_pairs(entries.where(~is_long)), sets))
+        # Missing shingles of near copies cannot join them to a better pivot.
+        links = links.union(_linked(_pairs(entries.where(~(is_long & F.col("adds")))), sets))
+        entries = entries.where(is_long & F.col("adds"))
     else:
-        links = links.union(_linked(_pairs(entries.where(is_long)), sets))
+        links = links.union(_linked(_pairs(entries), sets))
     return connected_components(links).select(F.col("node").alias("set_id"), "cluster")
 
 
