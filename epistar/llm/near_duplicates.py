@@ -40,7 +40,7 @@ COUNTER_BITS = 20
 COUNTERS = 1 << COUNTER_BITS
 CHUNK = 1 << 14
 #: In lists up to this long, sets are compared in pairs.
-SMALL_LIST = 16
+SMALL_LIST = 64
 #: How often long lists are compared with a pivot, before all remaining pairs.
 PIVOT_ROUNDS = 3
 
@@ -240,6 +240,9 @@ def _differences(pairs: DataFrame, sets: DataFrame, lengths: np.ndarray) -> Data
                 # Sets similar to the pivot only need partners that are not.
                 needed = max(1, -((room + most) // (2 * WHOLE)) if far else -((room - most - 1) // (2 * weight)))
                 asked = max(added + missing - needed + 1, 0)
+                spare = n + -SHARE * n // WHOLE  # a partner may lack so many of the set's shingles
+                if added > spare:  # then partners share some of those that the pivot lacks
+                    asked = min(asked, spare + 1)
                 # Partners of a set differ from the pivot in a quarter of its size more, at most.
                 near, counted = added + missing <= len(centre), 4 * (added + missing) + n <= 4 * len(centre)
                 lists = np.concatenate(found)[: max(asked, added if near else 0)]

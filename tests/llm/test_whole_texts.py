@@ -5,7 +5,9 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
+from epistar.llm import near_duplicates
 from epistar.llm.near_duplicates import group_near_duplicates, keep_one_of_each
 from epistar.llm.quality import clean_documents, measure_quality
 from epistar.llm.substrings import SuffixArrays, remove_repeated_passages
@@ -122,8 +124,10 @@ def test_long_lines_may_mention_a_notice_or_hold_separators(spark):
     assert {r.doc_id: r.text for r in clean_documents(docs).collect()} == {0: texts[0], 1: texts[1], 2: parts[0]}
 
 
-def test_large_families_of_near_copies_equal_brute_force(spark):
+@pytest.mark.parametrize("limit", [4, near_duplicates.SMALL_LIST])
+def test_large_families_of_near_copies_equal_brute_force(spark, monkeypatch, limit):
     """Many copies just above and below the limit, with common and own changes, and a passage that families share."""
+    monkeypatch.setattr(near_duplicates, "SMALL_LIST", limit)
     rng = random.Random(9)
     passage, texts = made_up_text(20, 40).split(), []
     for family in range(3):
