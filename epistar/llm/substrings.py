@@ -14,8 +14,7 @@ equal as a whole enter the arrays once; copies of a text thus cost no more than
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -137,30 +136,44 @@ def _anchors(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(scan, "anchor long, block long")
 
 
+def _located_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each slice of documents, the joined texts and, for each block of suffixes: the key of its row,
+    its places in the joined texts and in its own, the number of suffixes, and the hashes of anchor and block."""
+    for batch in sliced(batches, limit=TEXT_SLICE):
+        texts = utf8(batch)
+        keys = np.array([_row_key(d, t) for d, t in zip(batch.column("doc_id").to_pylist(), texts, strict=True)], np.int64)
+        starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
+        joined, owner, first, n, anchor, block = anchored_blocks(texts)
+        yield joined, keys[owner], first, first - starts[owner], n, anchor, block
+
+
 def _blocks(docs: DataFrame, repeated: np.ndarray, varied: np.ndarray) -> DataFrame:
-    """Blocks of suffixes with a repeated anchor.
+    """Blocks of suffixes with a repeated anchor, and whether that anchor has different blocks."""
 
-    Where an anchor has different blocks, they come with their bytes, equal ones once for each task.
-    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, row, _, place, n, anchor, block in _located_blocks(batches):
+            kept = passes(repeated, anchor)
+            columns = (row, place, n, block.view(np.int64), passes(varied, anchor))
+            yield pa.record_batch([pa.array(c[kept]) for c in columns], ["row", "place", "n", "block", "varied"])
+
+    return docs.select("doc_id", "text").mapInArrow(scan, "row long, place long, n long, block long, varied boolean")
+
+
+def _block_bytes(docs: DataFrame, varied: np.ndarray, senders: np.ndarray) -> DataFrame:
+    """The bytes of each different block whose anchor has several, from the row chosen to send them."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         sent: set[int] = set()
-        for batch in sliced(batches, limit=TEXT_SLICE):
-            texts = utf8(batch)
-            keys = [_row_key(d, t) for d, t in zip(batch.column("doc_id").to_pylist(), texts, strict=True)]
-            joined, owner, first, n, anchor, block = anchored_blocks(texts)
-            starts = np.concatenate([[0], np.cumsum([len(t) for t in texts])])
-            chosen = np.flatnonzero(passes(repeated, anchor))
-            columns = (owner, first, n, anchor.view(np.int64), block.view(np.int64), first - starts[owner], passes(varied, anchor))
-            for text, at, size, own, name, place, differs in zip(*(c[chosen].tolist() for c in columns), strict=True):
-                new = differs and name not in sent
-                yield keys[text], place, size, own, name, joined[at : at + size - 1 + MATCH_BYTES] if new else None
-                if new:
+        for joined, row, first, _, n, anchor, block in _located_blocks(batches):
+            chosen = np.flatnonzero(passes(varied, anchor) & passes(senders, block ^ row.view(np.uint64)))
+            columns = (first, n, anchor.view(np.int64), block.view(np.int64))
+            for at, size, own, name in zip(*(c[chosen].tolist() for c in columns), strict=True):
+                if name not in sent:
                     sent.add(name)
+                    yield own, name, joined[at : at + size - 1 + MATCH_BYTES]
 
-    number = pa.int64()
-    fields = {"row": number, "place": number, "n": number, "anchor": number, "block": number, "bytes": pa.binary()}
-    return docs.select("doc_id", "text").mapInArrow(lambda batches: record_batches(rows(batches), fields), "row long, place long, n long, anchor long, block long, bytes binary")
+    fields = {"anchor": pa.int64(), "block": pa.int64(), "bytes": pa.binary()}
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: record_batches(rows(batches), fields, text=2), "anchor long, block long, bytes binary")
 
 
 def _matches(blocks: DataFrame) -> DataFrame:
@@ -205,8 +218,11 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     anchors = _anchors(docs).groupBy("anchor").agg(F.count("*").alias("n"), F.min("block").alias("low"), F.max("block").alias("high"))
     anchors = materialize(anchors.where("n > 1").select("anchor", (F.col("low") != F.col("high")).alias("varied")), "anchors")
-    blocks = materialize(_blocks(docs, hash_filter(anchors, "anchor"), hash_filter(anchors.where("varied"), "anchor")), "blocks")
-    found = _matches(blocks.where("bytes IS NOT NULL").select("anchor", "block", "bytes").repartition("anchor").select("block", "bytes"))
+    varied = hash_filter(anchors.where("varied"), "anchor")
+    blocks = materialize(_blocks(docs, hash_filter(anchors, "anchor"), varied), "blocks")
+    senders = blocks.where("varied").groupBy("block").agg(F.min("row").alias("row"))
+    senders = hash_filter(senders.select(F.col("block").bitwiseXOR(F.col("row")).alias("sender")), "sender")
+    found = _matches(_block_bytes(docs, varied, senders).repartition("anchor").select("block", "bytes"))
     found = found.groupBy("block").agg(F.first(F.arrays_zip("first", "last")).alias("runs"))
     copied = blocks.groupBy("block").agg(F.count("*").alias("copies"), F.max("n").alias("n")).where("copies > 1")
     copied = copied.select("block", F.expr("array(named_struct('first', 0L, 'last', n))").alias("whole"))
