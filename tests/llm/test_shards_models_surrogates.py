@@ -1,8 +1,12 @@
 """Sharding, the language model and surrogates on small made-up rows."""
 
+import math
+import random
 import re
 from collections import Counter
 
+import pytest
+
 from epistar.llm.language_model import score_texts, train_bigram_model
 from epistar.llm.sharding import shard_rows
 from epistar.llm.surrogates import assign_surrogates, replace_personal_data
@@ -39,6 +43,44 @@ def test_model_sums_to_one_and_beats_single_words(spark, odd_docs, no_docs):
     assert score_texts(odd_docs, train_bigram_model(no_docs, shards=2)).count() == odd_docs.count()
 
 
+def plain_kneser_ney(texts):
+    """P(word | previous) of an interpolated modified Kneser-Ney bigram model, from plain counts; and its words."""
+    pairs = Counter(pair for text in texts for pair in zip(["</s>", *text.split()], [*text.split(), "</s>"], strict=True))
+    before = Counter(word for _, word in pairs)
+
+    def discount(counts):
+        n = Counter(counts.values())
+        y = n[1] / (n[1] + 2 * n[2])
+        return lambda c: 0 if c == 0 else min(c, 3) - (min(c, 3) + 1) * y * n[min(c, 3) + 1] / n[min(c, 3)]
+
+    of_pair, of_word = discount(pairs), discount(before)
+    spread = sum(map(of_word, before.values())) / len(pairs) / (len(before) + 1)
+
+    def probability(previous, word):
+        single = (before[word] - of_word(before[word])) / len(pairs) + spread
+        after = [n for (first, _), n in pairs.items() if first == previous]
+        if not after:
+            return single
+        n = pairs[previous, word]
+        return (n - of_pair(n) + sum(map(of_pair, after)) * single) / sum(after)
+
+    return probability, list(before)
+
+
+def test_scores_equal_a_plain_model(spark):
+    rng = random.Random(72)
+    words = [f"w{i}" for i in range(60)]
+    texts = [" ".join(rng.choices(words, [1 / (i + 1) ** 1.5 for i in range(60)], k=rng.randint(0, 12))) for _ in range(120)]
+    probability, known = plain_kneser_ney(texts[:90])
+    for previous in ("</s>", "w0", "w1", "new"):
+        assert sum(probability(previous, word) for word in [*known, "new"]) == pytest.approx(1)
+    asked = [*texts[90:], "w0 new w1", "new new", ""]
+    scores = {r.doc_id: r.score for r in score_texts(table(spark, asked), train_bigram_model(table(spark, texts[:90]), shards=3)).collect()}
+    for i, text in enumerate(asked):
+        tokens = ["</s>", *text.split(), "</s>"]
+        assert scores[i] == pytest.approx(sum(math.log10(probability(*pair)) for pair in zip(tokens, tokens[1:], strict=False)), rel=1e-12)
+
+
 def test_held_out_text_scores_better_than_with_single_words(spark):
     known = [made_up_text(i % 7, 200) for i in range(60)]
     model = train_bigram_model(table(spark, known[:50]))
