@@ -6,10 +6,10 @@ checkpoint folder, which cuts lineage (a lost executor recomputes one round, not
 them) and keeps plans small. Only a row count per round reaches the driver, to decide
 when to stop.
 
-- Clusters: each round, an edge offers the label of its neighbour's label to a node and to
-  the node's own label, and every label takes the smallest offer. Labels are always members
-  of the node's component, so the fixed point names every component by its smallest member.
-  Whole trees of labels move at once, so long chains need few rounds.
+- Clusters: each round, every node moves to whichever of itself and its neighbours comes first in
+  an order drawn anew, and edges follow their ends. Edges within one place are dropped, so the graph
+  shrinks by a constant share each round, long chains included, and all rounds together shuffle a small
+  multiple of the edges. Going back through the moves places every node.
 - Generations: breadth-first search from all roots at once; round k finds the nodes first
   reached by a path of k edges.
 - Loops (strongly connected components): every node learns the highest label that leads to it
@@ -25,7 +25,7 @@ combined map-side; joins on a hot label are split by adaptive skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from epistar.functions.text import ascii_trim
@@ -64,29 +64,25 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     ``edges`` has the columns src and dst, of any one type that can be ordered.
     """
-    edges = materialize(edges.select("src", "dst"), "edges")
-    both = edges.select(F.col("src").alias("a"), F.col("dst").alias("b")).union(
-        edges.select(F.col("dst").alias("a"), F.col("src").alias("b"))
-    )
-    rounds = Rounds(edges.sparkSession, "labels")
-    labels = rounds.write(_nodes(edges).select("node", F.col("node").alias("label")))
-    while True:
-        above = labels.select(F.col("node").alias("label"), F.col("label").alias("upper"))
-        labelled = labels.join(above, "label")
-        offers = both.join(labelled.select(F.col("node").alias("b"), F.col("upper").alias("offer")), "b").join(
-            labels.select(F.col("node").alias("a"), "label"), "a"
-        )
-        offers = offers.select(F.explode(F.array("a", "label")).alias("node"), "offer")
-        lowest = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        least = F.least("label", "upper", "offer")
-        labels = rounds.write(
-            labelled.join(lowest, "node", "left").select("node", least.alias("label"), (least != F.col("label")).alias("changed"))
-        )
-        if labels.where("changed").isEmpty():
-            break
-    labels = labels.select("node", "label")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(F.col("node"), F.col("label").alias("cluster"), "size")
+    ends = edges.select(F.coalesce("src", "dst").alias("src"), F.coalesce("dst", "src").alias("dst")).where("src IS NOT NULL")
+    left, moves = materialize(ends, "edges"), []
+    while not moves or not left.isEmpty():
+        both = left.select(F.col("src").alias("node"), F.col("dst").alias("near")).union(left.select("dst", "src"))
+
+        def place(column: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(len(moves)), column).alias("drawn"), F.col(column).alias("node"))
+
+        first = both.groupBy("node").agg(F.min(place("near")).alias("near"))
+        moves.append(materialize(first.select("node", F.least("near", place("node"))["node"].alias("to")), "moves"))
+        src, dst = (moves[-1].toDF(end, f"{end}_to") for end in ("src", "dst"))
+        moved = left.join(src, "src").join(dst, "dst").where("src_to <> dst_to")
+        left = materialize(moved.select(F.least("src_to", "dst_to").alias("src"), F.greatest("src_to", "dst_to").alias("dst")).distinct(), "edges")
+    placed = moves.pop()
+    while moves:
+        onward = placed.toDF("to", "last")
+        placed = materialize(moves.pop().join(onward, "to", "left").select("node", F.coalesce("last", "to").alias("to")), "places")
+    clusters = placed.groupBy("to").agg(F.min("node").alias("cluster"), F.count(F.lit(1)).alias("size"))
+    return placed.join(clusters, "to").select("node", "cluster", "size")
 
 
 def chain_generations(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import random
 
 import pytest
 
+from epistar.operators import graph
 from epistar.operators.graph import (
     approx_reachable,
     chain_generations,
@@ -162,3 +163,26 @@ def test_sketched_reach_is_close(spark):
     behind = {a: len(seen - {a}) for a, seen in _reachable(edges).items()}
     assert got.keys() == behind.keys() and max(behind.values()) > 1000
     assert all(got[a] == n for a, n in behind.items() if n < 100) and all(abs(got[a] - n) < 0.2 * n for a, n in behind.items() if n)
+
+
+def test_clusters_of_a_chain_write_a_small_multiple_of_it(spark, monkeypatch):
+    written = []
+
+    def counted(write):
+        def count(*args):
+            written.append((result := write(*args)).count())
+            return result
+
+        return count
+
+    monkeypatch.setattr(graph, "materialize", counted(graph.materialize))
+    monkeypatch.setattr(graph.Rounds, "write", counted(graph.Rounds.write))
+    chain = spark.range(2000).selectExpr("id AS src", "id + 1 AS dst")
+    found = graph.connected_components(chain).collect()
+    assert len(found) == 2001 and {tuple(r)[1:] for r in found} == {(0, 2001)}
+    assert sum(written) < 9 * 2000
+
+
+def test_clusters_keep_nodes_that_only_meet_themselves(spark):
+    edges = spark.createDataFrame([("a", "a"), ("c", "b"), ("b", "b")], "src string, dst string")
+    assert {tuple(r) for r in graph.connected_components(edges).collect()} == {("a", "a", 1), ("b", "b", 2), ("c", "b", 2)}
