@@ -16,6 +16,7 @@ when to stop.
   and the highest one it leads to. Nodes whose two labels are the same one are on its loop.
   Others can only share a loop if they agree in both, so all other edges are dropped. Labels are
   drawn anew each time, and skip along whole paths, so long chains fall apart quickly.
+  Joins of these many rounds are merge joins: each broadcast would pass a table through Spark's driver.
 - Reachable nodes: sketches of the nodes behind each node pass from targets to sources until no
   sketch changes. A sketch has a fixed largest size and counts no node twice.
 
@@ -107,9 +108,9 @@ def _highest_before(edges: DataFrame, names: Rounds) -> DataFrame:
     highs = names.write(_nodes(edges).select("node", F.col("node").alias("high")))
     while True:
         above = highs.select(F.col("node").alias("high"), F.col("high").alias("higher"))
-        offers = edges.join(highs.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(F.max("high").alias("offer"))
+        offers = edges.join(highs.withColumnRenamed("node", "src").hint("merge"), "src").groupBy(F.col("dst").alias("node")).agg(F.max("high").alias("offer"))
         highest = F.greatest("high", "higher", "offer")  # skips NULLs
-        joined = highs.join(above, "high").join(offers, "node", "left")
+        joined = highs.join(above.hint("merge"), "high").join(offers.hint("merge"), "node", "left")
         highs = names.write(joined.select("node", highest.alias("high"), (highest != F.col("high")).alias("changed")))
         if highs.where("changed").isEmpty():
             return highs.drop("changed")
@@ -119,7 +120,7 @@ def _highest_before(edges: DataFrame, names: Rounds) -> DataFrame:
 def _within_paths(edges: DataFrame) -> DataFrame:
     """Edges that something leads to and that lead on; no other can be on a loop."""
     sources, targets = edges.select(F.col("src").alias("dst")).distinct(), edges.select(F.col("dst").alias("src")).distinct()
-    return edges.join(sources, "dst", "left_semi").join(targets, "src", "left_semi").select("src", "dst")
+    return edges.join(sources.hint("merge"), "dst", "left_semi").join(targets.hint("merge"), "src", "left_semi").select("src", "dst")
 
 
 def strongly_connected(edges: DataFrame) -> DataFrame:
@@ -136,18 +137,18 @@ def strongly_connected(edges: DataFrame) -> DataFrame:
         labelled = materialize(labelled, "labelled-edges")
         before = _highest_before(labelled, Rounds(spark, "before")).withColumnRenamed("high", "before")
         after = _highest_before(labelled.select(F.col("dst").alias("src"), F.col("src").alias("dst")), Rounds(spark, "after"))
-        placed = materialize(before.join(after.withColumnRenamed("high", "after"), "node"), "places")
+        placed = materialize(before.join(after.withColumnRenamed("high", "after").hint("merge"), "node"), "places")
         on_loop = placed.where("before = after").select(F.substring("node", 9, 1 << 30).alias("node"), F.col("before").alias("root"))
         found = on_loop if found is None else found.unionByName(on_loop)
         rest = placed.where("before <> after")
         ends = [rest.select(F.col("node").alias(c), F.struct("before", "after").alias(f"{c}_place")) for c in ("src", "dst")]
-        left = labelled.join(ends[0], "src").join(ends[1], "dst").where("src_place = dst_place")
+        left = labelled.join(ends[0].hint("merge"), "src").join(ends[1].hint("merge"), "dst").where("src_place = dst_place")
         left = left.select(*(F.substring(c, 9, 1 << 30).alias(c) for c in ("src", "dst")))
         edges = materialize(_within_paths(left), "edges")
     if found is None:
         return edges.select(F.col("src").alias("node"), F.col("src").alias("loop"), F.lit(0).cast("long").alias("size"))
     loops = found.groupBy("root").agg(F.min("node").alias("loop"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    return found.join(loops, "root").select("node", "loop", "size")
+    return found.join(loops.hint("merge"), "root").select("node", "loop", "size")
 
 
 def approx_reachable(edges: DataFrame, sketch_size: int = REACH_SKETCH_SIZE) -> DataFrame:

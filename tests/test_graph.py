@@ -186,3 +186,10 @@ def test_clusters_of_a_chain_write_a_small_multiple_of_it(spark, monkeypatch):
 def test_clusters_keep_nodes_that_only_meet_themselves(spark):
     edges = spark.createDataFrame([("a", "a"), ("c", "b"), ("b", "b")], "src string, dst string")
     assert {tuple(r) for r in graph.connected_components(edges).collect()} == {("a", "a", 1), ("b", "b", 2), ("c", "b", 2)}
+
+
+def test_loops_are_joined_without_broadcasts(spark):
+    edges = spark.createDataFrame([("a", "b"), ("b", "a"), ("b", "c")], "src string, dst string")
+    loops = graph.strongly_connected(edges)
+    assert "Broadcast" not in loops._jdf.queryExecution().toString()
+    assert {tuple(r) for r in loops.collect()} == {("a", "a", 2), ("b", "a", 2)}
