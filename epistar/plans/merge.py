@@ -24,6 +24,9 @@ from epistar.sinks.files import sink_parquet_partitioned
 from epistar.workspace import read_table, run_folder
 
 STATE_DIM_COLUMNS = ["state_id", "state_name", "state_code", "capital", "latitude", "longitude", "population"]
+# Merged reports of one date are dealt to at most so many tasks, by ranges of entry ids.
+PARTS_PER_DATE = 16
+IDS_PER_PART = 250_000
 
 
 def replace_table_atomically(spark: SparkSession, df: DataFrame, table: str, folder: str) -> str:
@@ -140,18 +143,21 @@ def merge_report_sources(reports: DataFrame, legacy: DataFrame) -> DataFrame:
 
     Rows compare on all twenty columns, NULL equal to NULL; differing versions of one entry
     id all stay. A legacy row is added only when its entry id occurs nowhere in ``reports``.
+    Whole reports are shuffled once, by date, which serves both the comparison and writing by date.
     """
-    current = reports.select(*REPORT_COLUMNS).distinct()
+    part = F.pmod(F.floor(F.col("entry_id") / IDS_PER_PART), F.lit(PARTS_PER_DATE))
+    dealt = reports.select(*REPORT_COLUMNS, part.alias("__part")).repartition("dateannounced", "__part")
+    current = dealt.distinct().drop("__part")
     conformed = conform_legacy_reports(legacy).distinct()
-    extra = conformed.join(reports.select("entry_id").distinct(), "entry_id", "left_anti")
-    return current.unionByName(extra.select(*REPORT_COLUMNS))
+    extra = conformed.join(reports.select("entry_id"), "entry_id", "left_anti")
+    return current.unionByName(extra.select(*REPORT_COLUMNS).hint("rebalance", "dateannounced"))
 
 
 def merge_report_sources_from_tables(spark: SparkSession, tables: str) -> DataFrame:
     """Write the merged report table to the raw zone (replacing the last merge) and read it back."""
     path = f"{run_folder(spark, 'merge_report_sources', tables)}/raw/merged_reports"
     merged = merge_report_sources(read_table(spark, tables, "case_reports"), read_table(spark, tables, "legacy_reports"))
-    sink_parquet_partitioned(merged, path, "dateannounced", "overwrite")
+    sink_parquet_partitioned(merged, path, "dateannounced", "overwrite", rebalance=False)
     return spark.read.parquet(path).select(*REPORT_COLUMNS)
 
 
