@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from epistar.workspace import materialize, read_table, run_folder
@@ -27,10 +27,13 @@ def published_reports(reports: DataFrame, smallest: int = SMALLEST_GROUP) -> Dat
     Reports that agree in month, place, age and gender form a group, small if it has fewer than
     ``smallest`` different entry ids. Small groups lose their age; then groups are formed anew, and small
     ones lose gender, then district, then state. Reports in groups that are small even then are left out.
-    All of a group's rows change alike, so only groups and their entry ids are worked on.
+    All of a group's rows change alike, so only groups are worked on, each with its first ``smallest``
+    entry ids: more are not needed to tell that it, or a group it becomes part of, is large enough.
     """
     dated = reports.withColumn("month", F.trunc("dateannounced", "month"))
-    entries = dated.select(F.struct(*GROUP).alias("stored"), *GROUP, "entry_id").distinct()
+    place = F.dense_rank().over(Window.partitionBy(*GROUP).orderBy("entry_id"))
+    first = dated.select(*GROUP, "entry_id", place.alias("place")).where(F.col("place") <= smallest)
+    entries = first.select(F.struct(*GROUP).alias("stored"), *GROUP, "entry_id").distinct()
     for hidden in [*HIDDEN_IN_ORDER, None]:
         entries = materialize(entries, "groups")
         sizes = entries.groupBy(*GROUP).agg((F.count_distinct("entry_id") < smallest).alias("small"))

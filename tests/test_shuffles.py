@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from epistar.plans import merge
+from epistar.plans import merge, publishing
 from epistar.schemas import REPORT_SCHEMA
 
 
@@ -22,3 +22,15 @@ def test_merge_compares_current_reports_where_they_are_written(spark, small_tabl
     plan = merged._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"Exchange hashpartitioning\(entry_id#\d+L?, statepatientnumber", plan)) <= 1
     assert merged.count() == 1000
+
+
+def test_publishing_keeps_few_entries_of_large_groups(spark, scratch_dir, monkeypatch):
+    written, materialize = [], publishing.materialize
+
+    def counted(*args):
+        written.append((result := materialize(*args)).count())
+        return result
+
+    monkeypatch.setattr(publishing, "materialize", counted)
+    assert publishing.published_reports(_reports(spark, f"{scratch_dir}/reports")).count() == 1000
+    assert max(written) == publishing.SMALLEST_GROUP
