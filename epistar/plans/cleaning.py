@@ -13,7 +13,7 @@ from epistar.functions.text import ascii_trim
 from epistar.schemas import REPORT_COLUMNS, STATE_CODE_PREFIX, VALID_STATUSES
 from epistar.sinks.files import sink_parquet_partitioned
 from epistar.sources.files import scan_parquet_partitioned
-from epistar.workspace import read_table, run_folder
+from epistar.workspace import materialize, read_table, run_folder
 
 
 @F.pandas_udf(StringType())
@@ -36,7 +36,7 @@ def _codes_by_name(reports: DataFrame, state_list: DataFrame) -> DataFrame:
     listed = state_list.select(name("state_name").alias("name"), _codes(state_list).alias("code")).where("name IS NOT NULL")
     single = listed.groupBy("name").agg(F.min("code").alias("named_code"), F.max("code").alias("last")).where("named_code = last")
     stored = reports.select("detectedstate").where("detectedstate IS NOT NULL").distinct().withColumn("name", name("detectedstate"))
-    return stored.join(single, "name").select("detectedstate", "named_code")
+    return materialize(stored.join(single, "name").select("detectedstate", "named_code"), "state-names")
 
 
 def _with_clean_codes(reports: DataFrame, state_list: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def _district_spellings(coded: DataFrame) -> DataFrame:
     chosen = names.groupBy("code", "name").agg(F.min(F.struct(-F.col("n"), "district")).alias("first"))
     chosen = chosen.select(F.col("code").alias("chosen_code"), "name", F.col("first.district").alias("chosen"))
     same = F.col("code").eqNullSafe(F.col("chosen_code")) & (F.lower("district") == F.col("name"))
-    return stored.join(chosen, same).select("code", "stored", F.col("chosen").alias("district"))
+    return materialize(stored.join(chosen, same).select("code", "stored", F.col("chosen").alias("district")), "districts")
 
 
 def clean_case_reports(reports: DataFrame, state_list: DataFrame) -> DataFrame:
@@ -69,7 +69,8 @@ def clean_case_reports(reports: DataFrame, state_list: DataFrame) -> DataFrame:
       code, all rows take the most frequent one, in a tie the first in binary order.
     - A status equal to a valid one but for case and outer blanks becomes that one.
 
-    Cleaning the result again changes nothing.
+    Cleaning the result again changes nothing. The tables of names are written first: their size is
+    known then, so Spark broadcasts small ones instead of shuffling whole reports for each join.
     """
     coded = _with_clean_codes(reports.select(*REPORT_COLUMNS), state_list)
     same = F.col("statecode").eqNullSafe(F.col("code")) & (F.col("detecteddistrict") == F.col("stored"))

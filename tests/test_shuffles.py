@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from epistar.plans import merge, publishing
+from epistar.plans import cleaning, merge, publishing
 from epistar.schemas import REPORT_SCHEMA
 
 
@@ -24,6 +24,18 @@ def test_merge_compares_current_reports_where_they_are_written(spark, small_tabl
     assert merged.count() == 1000
 
 
+def test_cleaning_broadcasts_names(spark, scratch_dir):
+    reports = _reports(spark, f"{scratch_dir}/reports")
+    spark.createDataFrame([("One", "IN.AA")], "state_name string, state_code string").write.parquet(f"{scratch_dir}/states")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    try:
+        cleaned = cleaning.clean_case_reports(reports, spark.read.parquet(f"{scratch_dir}/states"))
+        assert "SortMergeJoin" not in cleaned._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
 def test_publishing_keeps_few_entries_of_large_groups(spark, scratch_dir, monkeypatch):
     written, materialize = [], publishing.materialize
 
