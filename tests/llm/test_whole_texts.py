@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ import pytest
 from epistar.llm import near_duplicates
 from epistar.llm.near_duplicates import group_near_duplicates, keep_one_of_each
 from epistar.llm.quality import clean_documents, measure_quality
-from epistar.llm.substrings import SuffixArrays, remove_repeated_passages
+from epistar.llm.substrings import TEXT_SLICE, SuffixArrays, anchored_blocks, remove_repeated_passages
 
 from .conftest import made_up_text
 
@@ -148,3 +149,12 @@ def test_large_families_of_near_copies_equal_brute_force(spark, monkeypatch, lim
     want = _components(texts)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == want
     assert 20 < len({group for _, group in want.values()}) < 300
+
+
+def test_hashes_of_a_slice_of_text_stay_small():
+    text = random.Random(7).randbytes(TEXT_SLICE)
+    tracemalloc.start()
+    anchored_blocks([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 60_000_000
