@@ -44,6 +44,7 @@ class WordTokens:
     """
 
     def __init__(self, path: str, remembered: int = 600_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core; each more thread holds memory
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # text that looks like a special token is text
         self.is_last = np.zeros(self.tokenizer.get_vocab_size(), bool)
@@ -111,7 +112,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, sequence_tokens: int =
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, seen = word_tokens(tokenizer_file), np.zeros(sequence_tokens + 1, np.int64)
         part = TaskContext.get().partitionId()
-        for batch in sliced(batches, limit=4 << 20):
+        for batch in sliced(batches, limit=1 << 20):
             ids, ends = vocabulary.encode(utf8(batch))
             ids = np.insert(ids, ends, END_ID).astype("<u4")
             rows, begin = [], 0
